@@ -17,6 +17,14 @@ Layout:
 * ``streaming``  Structured Streaming versions of the incremental jobs.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from ordscale.scale import DEFAULT_SCALE, Scale
 
+# Functions shipped to Python workers (UDFs, mapInPandas kernels) are pickled
+# by value, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["DEFAULT_SCALE", "Scale"]
