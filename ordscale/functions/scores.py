@@ -95,7 +95,8 @@ def cumulative_score(probs: Column | str) -> Column:
 
 def cumulative_vote(probs: Column | str) -> Column:
     """Number of monotone cumulative probabilities that are at least 0.5."""
-    return F.size(F.filter(monotone_probs(probs), lambda v: v >= 0.5)).cast("int")
+    p = _col(probs)
+    return F.when(p.isNotNull(), F.size(F.filter(monotone_probs(p), lambda v: v >= 0.5)).cast("int"))
 
 
 def sigmoid(c: Column | str) -> Column:
