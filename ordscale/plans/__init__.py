@@ -1,0 +1 @@
+"""Table-level jobs: each takes (spark, tables_dir) and returns a DataFrame."""

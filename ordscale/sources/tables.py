@@ -123,3 +123,19 @@ def load_aliases(spark: SparkSession, tables_dir: str | None) -> dict[str, int]:
     if len(rows) > MAX_ALIASES:
         raise ValueError(f"label_aliases holds more than {MAX_ALIASES} rows")
     return {r["alias"]: r["label"] for r in rows if r["alias"] is not None and r["label"] is not None}
+
+
+def read_table_stream(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType,
+                      files_per_trigger: int = 1) -> DataFrame:
+    """A table as a file stream.  A table stored as a folder of part files is
+    streamed as is; one stored as a single file is streamed from its folder
+    with a file-name filter (the file source needs a folder)."""
+    path = table_path(tables_dir, name)
+    require_input(spark, path)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    if fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
