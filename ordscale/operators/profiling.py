@@ -110,7 +110,7 @@ def label_noise_by_source(annotated: DataFrame, verdicts: DataFrame) -> DataFram
     Rows are first aggregated per (text, source), so the join with the per-text
     verdicts moves at most one row per text and source; a hot text cannot skew it.
     """
-    usable = F.col("label_clean").isNotNull() & (F.length("text_clean") > 0)
+    usable = F.col("label_clean").isNotNull() & F.coalesce(F.length("text_clean") > 0, F.lit(False))
     per_ts = annotated.groupBy("text_clean", "source").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.when(F.col("label_clean").isNull(), 1).otherwise(0)).alias("invalid_label"),

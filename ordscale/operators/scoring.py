@@ -64,7 +64,9 @@ def model_list(scores: DataFrame) -> list[str]:
 def score_distribution(scores: DataFrame, cumulative_model: str = CUMULATIVE, scale: Scale = DEFAULT_SCALE) -> DataFrame:
     """Quarter-point histogram of clipped scores; invalid scores in bin NULL."""
     top_bin = 4 * scale.high - 1
-    b = F.least(F.floor(clip_score("score", scale) * 4), F.lit(top_bin)) / 4.0
+    clipped = clip_score("score", scale)
+    # least() skips NULLs, so invalid scores are kept out explicitly.
+    b = F.when(clipped.isNotNull(), F.least(F.floor(clipped * 4), F.lit(top_bin)) / 4.0)
     return (
         scores.filter(F.col("model") != cumulative_model)
         .groupBy("model", b.cast("double").alias("bin"))

@@ -348,3 +348,106 @@ def write_ordered_predictions(spark: SparkSession, tables_dir: str, out_dir: str
     ).select("row_pos", "post_id", clamp_label("raw_label").alias("label"))
     path = f"{out_dir or run_folder(spark, 'predictions')}/predictions_{submission}"
     return write_and_check_predictions(spark, labelled, posts, path)
+
+
+# --- Reference SQL (DuckDB dialect) over model_scores, submissions and
+# eval_posts: independent statements of the row-level decoders and checks. ---
+
+_VALID = "score IS NOT NULL AND NOT isnan(score)"
+
+CLIP_SCORES_SQL = f"""
+SELECT model, post_id,
+  CASE WHEN {_VALID} THEN least(4.0, greatest(0.0, score)) END AS score_clipped
+FROM model_scores
+"""
+
+ROUND_SCORES_SQL = f"""
+SELECT model, post_id,
+  CAST(CASE WHEN {_VALID} THEN least(4.0, greatest(0.0, round_even(score, 0))) END AS INTEGER) AS label
+FROM model_scores WHERE model <> 'cumulative'
+"""
+
+THRESHOLD_LABELS_SQL = f"""
+SELECT model, post_id,
+  CAST(CASE WHEN {_VALID} THEN
+    CAST(score >= 1.0 AS INTEGER) + CAST(score >= 1.0 AS INTEGER)
+    + CAST(score >= 2.0 AS INTEGER) + CAST(score >= 3.0 AS INTEGER) END AS INTEGER) AS label
+FROM model_scores WHERE model <> 'cumulative'
+"""
+
+EXPECTED_LABELS_SQL = """
+WITH e AS (
+  SELECT model, post_id,
+    0 * class_probs[1] + 1 * class_probs[2] + 2 * class_probs[3] + 3 * class_probs[4]
+      + 4 * class_probs[5] AS expected
+  FROM model_scores WHERE class_probs IS NOT NULL
+)
+SELECT model, post_id, expected,
+  CAST(CASE WHEN expected IS NOT NULL AND NOT isnan(expected)
+            THEN least(4.0, greatest(0.0, round_even(expected, 0))) END AS INTEGER) AS label
+FROM e
+"""
+
+CUMULATIVE_DECODING_SQL = """
+WITH m AS (
+  SELECT model, post_id,
+    [cum_probs[1], least(cum_probs[1], cum_probs[2]),
+     least(cum_probs[1], cum_probs[2], cum_probs[3]),
+     least(cum_probs[1], cum_probs[2], cum_probs[3], cum_probs[4])] AS monotone
+  FROM model_scores WHERE cum_probs IS NOT NULL
+), s AS (
+  SELECT *, monotone[1] + monotone[2] + monotone[3] + monotone[4] AS score FROM m
+)
+SELECT model, post_id, monotone, score,
+  CAST(CASE WHEN score IS NOT NULL AND NOT isnan(score)
+            THEN least(4.0, greatest(0.0, round_even(score, 0))) END AS INTEGER) AS label_round,
+  CAST(CAST(monotone[1] >= 0.5 AS INTEGER) + CAST(monotone[2] >= 0.5 AS INTEGER)
+       + CAST(monotone[3] >= 0.5 AS INTEGER) + CAST(monotone[4] >= 0.5 AS INTEGER) AS INTEGER) AS label_vote
+FROM s
+"""
+
+SCORE_DISTRIBUTION_SQL = f"""
+SELECT model,
+  CASE WHEN {_VALID} THEN least(floor(4 * least(4.0, greatest(0.0, score))), 15) / 4.0 END AS bin,
+  CAST(count(*) AS BIGINT) AS rows
+FROM model_scores WHERE model <> 'cumulative'
+GROUP BY ALL
+"""
+
+SUBMISSION_LABEL_MIX_SQL = """
+WITH c AS (SELECT submission, label, count(*) AS rows FROM submissions GROUP BY submission, label)
+SELECT submission, label, CAST(rows AS BIGINT) AS rows,
+  rows / sum(rows) OVER (PARTITION BY submission) AS share
+FROM c
+"""
+
+VALIDATE_SUBMISSIONS_SQL = """
+WITH n AS (SELECT count(*) AS n FROM eval_posts),
+j AS (
+  SELECT s.submission, s.post_id, s.label, e.post_id AS expected_id, e.row_pos IS NOT NULL AS known
+  FROM submissions s LEFT JOIN eval_posts e ON s.row_pos = e.row_pos
+),
+a AS (
+  SELECT submission, count(*) AS rows,
+    sum(CASE WHEN post_id = expected_id THEN 1 ELSE 0 END) AS matched,
+    sum(CASE WHEN NOT known THEN 1 ELSE 0 END) AS unknown,
+    sum(CASE WHEN label IS NULL THEN 1 ELSE 0 END) AS nulls,
+    sum(CASE WHEN label IS NOT NULL AND (label < 0 OR label > 4) THEN 1 ELSE 0 END) AS off_scale
+  FROM j GROUP BY submission
+)
+SELECT submission, 'row_count' AS "check", abs(rows - n) = 0 AS passed, CAST(abs(rows - n) AS BIGINT) AS bad_rows
+FROM a, n
+UNION ALL
+SELECT submission, 'ids_match', (n - matched + unknown) = 0, CAST(n - matched + unknown AS BIGINT) FROM a, n
+UNION ALL
+SELECT submission, 'labels_present', nulls = 0, CAST(nulls AS BIGINT) FROM a
+UNION ALL
+SELECT submission, 'labels_in_range', off_scale = 0, CAST(off_scale AS BIGINT) FROM a
+"""
+
+WRITE_ORDERED_PREDICTIONS_SQL = """
+SELECT e.post_id, CAST(CASE WHEN s.label IS NOT NULL THEN least(4, greatest(0, s.label)) END AS INTEGER) AS label
+FROM eval_posts e
+LEFT JOIN (SELECT row_pos, label FROM submissions WHERE submission = 'best') s ON e.row_pos = s.row_pos
+ORDER BY e.row_pos
+"""
