@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordscale.functions.scores import clip_score, label_by_thresholds
+from ordscale.functions.scores import cumulative_targets as cumulative_target_array
 from ordscale.functions.text import normalize_text
 from ordscale.operators import calibration, embeddings, features, metrics, models, profiling, splits
 from ordscale.operators.models import dense_score
@@ -37,6 +38,14 @@ def three_way_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return splits.three_way_split(corpus(spark, tables_dir)).select("post_id", "label", "split")
 
 
+def cumulative_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four rows per corpus post: t = 0..3 and target = 1 when the label exceeds t."""
+    c = corpus(spark, tables_dir)
+    return c.select("post_id", F.posexplode(cumulative_target_array("label")).alias("t", "target")).select(
+        "post_id", F.col("t").cast("int"), F.col("target").cast("int")
+    )
+
+
 def split_leakage_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return splits.leakage_check(splits.three_way_split(corpus(spark, tables_dir)))
 

@@ -116,3 +116,11 @@ def test_embedding_coverage_counts_every_post(spark, sf001):
     corpus_ids = cleaning_jobs.clean_labeled_posts(spark, sf001).select("post_id").distinct().count()
     assert sum(r["posts"] for r in rows if r["set"] == "corpus") == corpus_ids
     assert {r["status"] for r in rows} <= {"ok", "missing", "null", "nan", "bad_length"}
+
+
+def test_cumulative_targets_sum_to_label(spark, sf001):
+    t = model_jobs.cumulative_targets(spark, sf001)
+    sums = t.groupBy("post_id").agg(F.sum("target").alias("s"), F.count("t").alias("n"))
+    c = cleaning_jobs.clean_labeled_posts(spark, sf001).select("post_id", "label")
+    bad = sums.join(c, "post_id").filter((F.col("s") != F.col("label")) | (F.col("n") != 4)).count()
+    assert bad == 0

@@ -68,3 +68,28 @@ def test_validation_reports_every_fault(spark):
     got = {r["check"]: (r["passed"], r["bad_rows"]) for r in scoring_jobs.validate_predictions(sub, posts).collect()}
     assert got == {"row_count": (False, 1), "ids_match": (False, 2), "labels_present": (False, 1),
                    "labels_in_range": (False, 1)}
+
+
+def test_csv_reader(spark):
+    from ordscale.sources.tables import read_labeled_csv
+
+    # A hand-made export: quoted comma, doubled quote, quoted newline, backslash,
+    # reordered and extra columns, and NA tokens (made up for the test).
+    content = (
+        'label,extra,post_id,text,source,collected_at\n'
+        '3,x,1,"a, b",s,2024-01-01\n'
+        'pos,y,2,"say ""hi""",s,2024-01-02\n'
+        'neg,z,3,"line one\nline two",s,2024-01-03\n'
+        '1,w,4,back\\slash,s,2024-01-04\n'
+        'NA,v,5,null,,2024-01-05\n'
+        '2,u,6,NA,s,\n'
+    )
+    path = tempfile.mkdtemp(prefix="csv-") + "/posts.csv"
+    with open(path, "w") as f:
+        f.write(content)
+    rows = {r["post_id"]: r for r in read_labeled_csv(spark, path).collect()}
+    assert rows[1]["text"] == "a, b" and rows[2]["text"] == 'say "hi"'
+    assert rows[3]["text"] == "line one\nline two" and rows[4]["text"] == "back\\slash"
+    assert rows[5]["label"] is None and rows[5]["text"] is None and rows[5]["source"] is None
+    assert rows[6]["text"] is None and rows[6]["collected_at"] is None
+    assert len(rows) == 6
