@@ -31,11 +31,13 @@ def balanced_class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stratified_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return splits.holdout_split(corpus(spark, tables_dir)).select("post_id", "label", "split")
+    c = materialize(corpus(spark, tables_dir), spark, "corpus")
+    return splits.holdout_split(c).select("post_id", "label", "split")
 
 
 def three_way_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return splits.three_way_split(corpus(spark, tables_dir)).select("post_id", "label", "split")
+    c = materialize(corpus(spark, tables_dir), spark, "corpus")
+    return splits.three_way_split(c).select("post_id", "label", "split")
 
 
 def cumulative_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,7 +49,8 @@ def cumulative_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_leakage_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return splits.leakage_check(splits.three_way_split(corpus(spark, tables_dir)))
+    c = materialize(corpus(spark, tables_dir), spark, "corpus")
+    return splits.leakage_check(materialize(splits.three_way_split(c), spark, "splits"))
 
 
 # --- text features ------------------------------------------------------------
