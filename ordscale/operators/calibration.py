@@ -40,6 +40,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordscale.scale import DEFAULT_SCALE, Scale
+from ordscale.session import materialize
 
 NEG = -np.inf
 TOO_FEW_OFFSET = 1e-6
@@ -255,6 +256,9 @@ def fit_thresholds(
         F.col(order_id).cast("bigint").alias("post_id"),
         F.col(label).cast("int").alias("label"),
     ).filter(F.col("score").isNotNull() & ~F.isnan("score") & F.col("label").isNotNull())
+    # Written once: the label check, the range-bound sampling and both passes
+    # read it instead of recomputing the input.
+    prepared = materialize(prepared, spark, "threshold_rows")
     bad = prepared.filter((F.col("label") < 0) | (F.col("label") >= k)).limit(1).count()
     if bad:
         raise ValueError("labels must lie on the scale to fit thresholds")

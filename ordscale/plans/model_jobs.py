@@ -62,7 +62,7 @@ def term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _vocab(spark, tables_dir, min_df=3, max_terms=30_000):
     c = materialize(corpus(spark, tables_dir), spark, "corpus")
-    counts = features.term_counts(c)
+    counts = materialize(features.term_counts(c), spark, "term_counts")
     return c, counts, features.fit_vocabulary(counts, c.count(), min_df=min_df, max_terms=max_terms)
 
 

@@ -54,8 +54,14 @@ def read_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _rated(spark, tables_dir):
-    return scoring.rated(read_scores(spark, tables_dir), corpus(spark, tables_dir))
+def _rated(spark, tables_dir, corpus_df=None):
+    c = corpus(spark, tables_dir) if corpus_df is None else corpus_df
+    return scoring.rated(read_scores(spark, tables_dir), c)
+
+
+def _shared_corpus(spark, tables_dir):
+    """The corpus written once, for jobs that read it in several passes."""
+    return materialize(corpus(spark, tables_dir), spark, "corpus")
 
 
 # --- row-local decoders ----------------------------------------------------
@@ -169,10 +175,10 @@ def write_metric_reports(spark: SparkSession, tables_dir: str, out_dir: str | No
 # --- calibration ------------------------------------------------------------
 
 
-def calibration_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def calibration_rows(spark: SparkSession, tables_dir: str, corpus_df: DataFrame | None = None) -> DataFrame:
     """Scores to fit thresholds on, joined to corpus labels; invalid scores dropped."""
     s = read_scores(spark, tables_dir).withColumn("cal_score", scoring.calibration_score())
-    c = corpus(spark, tables_dir).select("post_id", "label")
+    c = (corpus(spark, tables_dir) if corpus_df is None else corpus_df).select("post_id", "label")
     return (
         s.join(c, "post_id")
         .select("model", "post_id", F.col("cal_score").alias("score"), "label")
@@ -194,7 +200,7 @@ def fit_thresholds(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 
 def calibrated_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = calibration_rows(spark, tables_dir)
+    rows = materialize(calibration_rows(spark, tables_dir), spark, "calibration_rows")
     cuts = calibration.cuts_by_group(calibration.fit_thresholds(rows))
     j = rows.join(F.broadcast(cuts), "model")
     p = label_by_thresholds("score", F.col("cuts"))
@@ -251,8 +257,9 @@ def approx_thresholds(spark: SparkSession, tables_dir: str, bins: int = 2000) ->
 
 def decoder_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rounded, calibrated (fitted cuts) and voted labels of every model, rated."""
-    cuts = calibration.cuts_by_group(calibration.fit_thresholds(calibration_rows(spark, tables_dir)))
-    long = scoring.decoder_labels(_rated(spark, tables_dir), cuts)
+    c = _shared_corpus(spark, tables_dir)
+    cuts = calibration.cuts_by_group(calibration.fit_thresholds(calibration_rows(spark, tables_dir, c)))
+    long = scoring.decoder_labels(_rated(spark, tables_dir, c), cuts)
     return metrics.evaluate(long, by=["model", "decoder"])
 
 
