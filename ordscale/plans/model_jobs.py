@@ -11,6 +11,7 @@ from ordscale.functions.scores import cumulative_targets as cumulative_target_ar
 from ordscale.functions.text import normalize_text
 from ordscale.operators import calibration, embeddings, features, metrics, models, profiling, splits
 from ordscale.operators.models import dense_score
+from ordscale.plans.cleaning_jobs import CLEAN_CORPUS_CTE
 from ordscale.plans.common import corpus
 from ordscale.scale import DEFAULT_SCALE
 from ordscale.session import materialize, run_folder
@@ -30,6 +31,15 @@ def balanced_class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.balanced_weights(corpus(spark, tables_dir))
 
 
+
+# Reference SQL (DuckDB; needs html5_unescape registered, see cleaning_jobs).
+BALANCED_CLASS_WEIGHTS_SQL = f"""
+WITH {CLEAN_CORPUS_CTE}
+SELECT label, CAST(count(*) AS BIGINT) AS rows,
+  (SELECT count(*) FROM corpus) / ((SELECT count(DISTINCT label) FROM corpus) * count(*)) AS weight
+FROM corpus GROUP BY label
+"""
+
 def stratified_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = materialize(corpus(spark, tables_dir), spark, "corpus")
     return splits.holdout_split(c).select("post_id", "label", "split")
@@ -53,6 +63,13 @@ def split_leakage_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return splits.leakage_check(materialize(splits.three_way_split(c), spark, "splits"))
 
 
+
+CUMULATIVE_TARGETS_SQL = f"""
+WITH {CLEAN_CORPUS_CTE}
+SELECT post_id, CAST(c.t AS INTEGER) AS t, CAST(label > c.t AS INTEGER) AS target
+FROM corpus CROSS JOIN range(4) AS c(t)
+"""
+
 # --- text features ------------------------------------------------------------
 
 

@@ -22,7 +22,9 @@ from ordscale.functions.scores import (
 )
 from ordscale.operators import calibration, metrics, scoring
 from ordscale.operators.scoring import CUMULATIVE
+from ordscale.plans.cleaning_jobs import CLEAN_CORPUS_CTE
 from ordscale.plans.common import corpus
+from ordscale.plans.profiling_jobs import parsed_time_sql
 from ordscale.scale import DEFAULT_SCALE
 from ordscale.session import materialize, run_folder
 from ordscale.sources.sinks import read_in_file_order, write_predictions, write_table
@@ -458,3 +460,105 @@ FROM eval_posts e
 LEFT JOIN (SELECT row_pos, label FROM submissions WHERE submission = 'best') s ON e.row_pos = s.row_pos
 ORDER BY e.row_pos
 """
+
+# The statements below rate model_scores against the clean corpus and need
+# html5_unescape registered (see cleaning_jobs).  decoded: p per model and post
+# (rounded score, or the vote of the monotone cumulative probabilities);
+# rated: rows with a prediction and a corpus label t.
+RATED_CTE = f"""
+{CLEAN_CORPUS_CTE},
+decoded AS (
+  SELECT model, post_id, label AS p FROM ({ROUND_SCORES_SQL})
+  UNION ALL
+  SELECT model, post_id, label_vote AS p FROM ({CUMULATIVE_DECODING_SQL}) WHERE model = 'cumulative'
+),
+rated AS (
+  SELECT d.model, d.post_id, c.label AS t, d.p, c.source, c.collected_at
+  FROM decoded d JOIN corpus c ON c.post_id = d.post_id
+  WHERE d.p IS NOT NULL
+)
+"""
+
+
+def _metrics_sql(keys: list[str]) -> str:
+    """The five rating metrics per group of ``keys`` over ``rated``."""
+    k = ", ".join(keys)
+    on = " AND ".join(f"g.{c} IS NOT DISTINCT FROM f.{c}" for c in keys)
+    return f"""
+WITH {RATED_CTE},
+cls AS (
+  SELECT {k}, c.k, 2 * count(*) FILTER (WHERE t = c.k AND p = c.k) AS tp2,
+    count(*) FILTER (WHERE t = c.k) + count(*) FILTER (WHERE p = c.k) AS denom
+  FROM rated, range(5) AS c(k) GROUP BY {k}, c.k
+),
+f AS (
+  SELECT {k}, avg(CASE WHEN denom = 0 THEN 0.0 ELSE tp2 / denom END) AS macro_f1 FROM cls GROUP BY {k}
+),
+g AS (
+  SELECT {k}, CAST(count(*) AS BIGINT) AS rows,
+    avg(CASE WHEN p = t THEN 1.0 ELSE 0.0 END) AS exact_accuracy,
+    avg(CASE WHEN abs(p - t) <= 1 THEN 1.0 ELSE 0.0 END) AS within_one_accuracy,
+    avg(abs(p - t)) AS mae, avg(p - t) AS signed_bias
+  FROM rated GROUP BY {k}
+)
+SELECT {", ".join(f"g.{c}" for c in keys)}, g.rows, g.exact_accuracy, g.within_one_accuracy, g.mae,
+  g.signed_bias, f.macro_f1
+FROM g JOIN f ON {on}
+"""
+
+
+MODEL_METRICS_SQL = _metrics_sql(["model"])
+
+METRICS_BY_SOURCE_SQL = _metrics_sql(["model", "source"])
+
+CONFUSION_MATRIX_SQL = f"""
+WITH {RATED_CTE},
+cells AS (SELECT model, t, p, count(*) AS n FROM rated GROUP BY model, t, p)
+SELECT m.model, CAST(tt.t AS INTEGER) AS t, CAST(pp.p AS INTEGER) AS p, CAST(coalesce(c.n, 0) AS BIGINT) AS n
+FROM (SELECT DISTINCT model FROM rated) m CROSS JOIN range(5) AS tt(t) CROSS JOIN range(5) AS pp(p)
+LEFT JOIN cells c ON c.model = m.model AND c.t = tt.t AND c.p = pp.p
+"""
+
+PER_CLASS_F1_SQL = f"""
+WITH {RATED_CTE}
+SELECT model, CAST(c.k AS INTEGER) AS label,
+  CASE WHEN count(*) FILTER (WHERE t = c.k) + count(*) FILTER (WHERE p = c.k) = 0 THEN 0.0
+       ELSE 2 * count(*) FILTER (WHERE t = c.k AND p = c.k)
+            / (count(*) FILTER (WHERE t = c.k) + count(*) FILTER (WHERE p = c.k)) END AS f1
+FROM rated, range(5) AS c(k) GROUP BY model, c.k
+"""
+
+ERROR_PAIRS_SQL = f"""
+WITH {RATED_CTE},
+cells AS (SELECT model, t, p, count(*) AS n FROM rated GROUP BY model, t, p),
+totals AS (SELECT model, count(*) AS rows FROM rated GROUP BY model),
+top_pairs AS (
+  SELECT model, t, p, n, row_number() OVER (PARTITION BY model ORDER BY n DESC, t, p) AS rank
+  FROM cells WHERE t <> p
+)
+SELECT r.model, CAST(r.rank AS INTEGER) AS rank, r.t, r.p, CAST(r.n AS BIGINT) AS n, r.n / o.rows AS share
+FROM top_pairs r JOIN totals o ON o.model = r.model WHERE r.rank <= 5
+"""
+
+MONTHLY_METRICS_SQL = f"""
+WITH {RATED_CTE},
+m AS (SELECT model, CAST(date_trunc('month', {parsed_time_sql("collected_at")}) AS DATE) AS month, t, p FROM rated)
+SELECT model, month, CAST(count(*) AS BIGINT) AS rows,
+  avg(CASE WHEN p = t THEN 1.0 ELSE 0.0 END) AS exact_accuracy, avg(abs(p - t)) AS mae
+FROM m GROUP BY model, month
+"""
+
+MODEL_AGREEMENT_SQL = f"""
+WITH decoded AS (
+  SELECT model, post_id, label AS p FROM ({ROUND_SCORES_SQL})
+  UNION ALL
+  SELECT model, post_id, label_vote AS p FROM ({CUMULATIVE_DECODING_SQL}) WHERE model = 'cumulative'
+)
+SELECT a.model AS model_a, b.model AS model_b, CAST(count(*) AS BIGINT) AS posts,
+  CAST(count(*) FILTER (WHERE a.p = b.p) AS BIGINT) AS agree,
+  CAST(count(*) FILTER (WHERE abs(a.p - b.p) <= 1) AS BIGINT) AS within_one,
+  avg(b.p - a.p) AS mean_diff
+FROM decoded a JOIN decoded b ON a.post_id = b.post_id AND a.model < b.model
+WHERE a.p IS NOT NULL AND b.p IS NOT NULL
+GROUP BY a.model, b.model
+"""
