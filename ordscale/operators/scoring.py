@@ -9,7 +9,8 @@ joins the corpus once on ``post_id`` and aggregates confusion cells.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -177,6 +178,27 @@ def decoder_labels(scored: DataFrame, cuts: DataFrame, cumulative_model: str = C
     return long.filter((F.col("decoder") != "voted") | (F.col("model") == cumulative_model))
 
 
+def bin_by_edges(edges_by_group: dict, group: str = "model", score: str = "score") -> Column:
+    """Bin index per row: how many of its group's sorted edges are <= its score.
+
+    A binary search per row (NumPy, per Arrow batch) instead of comparing the
+    row with every edge; the edges (groups x bins doubles) ship with the task.
+    """
+    arrays = {g: np.asarray(e, dtype=float) for g, e in edges_by_group.items()}
+
+    @F.pandas_udf("int")
+    def bins(g: pd.Series, s: pd.Series) -> pd.Series:
+        out = np.zeros(len(s), dtype=np.int32)
+        values = s.to_numpy(dtype=float)
+        codes, groups = pd.factorize(g)
+        for i, name in enumerate(groups):
+            at = codes == i
+            out[at] = np.searchsorted(arrays[name], values[at], side="right")
+        return pd.Series(out)
+
+    return bins(F.col(group), F.col(score))
+
+
 def approximate_cuts(
     counts: np.ndarray, edges: list[float], k: int, lowest: float, highest: float
 ) -> tuple[list[float], int]:

@@ -231,11 +231,11 @@ def approx_thresholds(spark: SparkSession, tables_dir: str, bins: int = 2000) ->
         F.max("score").alias("hi"),
     )
     edges_df = edges_df.select("model", F.array_sort(F.array_distinct("edges")).alias("edges"), "lo", "hi")
-    binned = rows.join(F.broadcast(edges_df.select("model", "edges")), "model").withColumn(
-        "bin", F.size(F.filter("edges", lambda e: e <= F.col("score")))
-    )
+    info = {r["model"]: (r["edges"], r["lo"], r["hi"]) for r in edges_df.limit(scoring.MAX_MODELS + 1).collect()}
+    if len(info) > scoring.MAX_MODELS:
+        raise ValueError("too many models for one threshold summary")
+    binned = rows.withColumn("bin", scoring.bin_by_edges({m: v[0] for m, v in info.items()}))
     counts = binned.groupBy("model", "bin", "label").agg(F.count(F.lit(1)).alias("n")).collect()
-    info = {r["model"]: (r["edges"], r["lo"], r["hi"]) for r in edges_df.collect()}
     table = {}
     for r in counts:
         table.setdefault(r["model"], []).append((r["bin"], r["label"], r["n"]))
