@@ -10,7 +10,8 @@ driver only ever holds coefficients, cut points and the capped vocabulary.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,7 @@ class Context:
     emb: DataFrame
     out: str
     fit_tol: float = 1e-6
+    vocabularies: dict = field(default_factory=dict)
 
     @classmethod
     def build(cls, spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> "Context":
@@ -64,6 +66,27 @@ class Context:
     def split_rows(self, names: list[str]) -> DataFrame:
         return self.rows.filter(F.col("split").isin(*names))
 
+    def vocabulary(self, names: list[str], min_df: int = 3, max_terms: int = 30_000) -> features.Vocabulary:
+        """The TF-IDF vocabulary of these splits, fitted once per run and shared
+        by every experiment that trains on the same rows."""
+        key = (tuple(names), min_df, max_terms)
+        if key not in self.vocabularies:
+            self.vocabularies[key] = _vocab(self.split_rows(names), min_df, max_terms)
+        return self.vocabularies[key]
+
+
+def run_concurrently(tasks: dict, max_workers: int = 4) -> dict:
+    """Run independent experiments from a few driver threads.
+
+    Each fit is a chain of small Spark jobs (one per solver iteration) whose
+    stages rarely fill the cluster; submitting independent fits side by side
+    lets the scheduler interleave their tasks.  Returns each task's result
+    under its name; the first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
 
 def _metrics(labelled: DataFrame, model: str) -> DataFrame:
     """labelled: decoder, t, p -> metric rows for this model."""
@@ -110,7 +133,7 @@ def argmax_label():
 
 def ovr_probabilities(ctx: Context, rows: DataFrame, c: float = 1.0) -> DataFrame:
     train = ctx.split_rows(["train"])
-    vocab = _vocab(train)
+    vocab = ctx.vocabulary(["train"])
     coefs = fit_ovr(ctx, train, vocab, c)
     m = with_margins(rows, vocab, coefs)
     sig = F.transform("margins", lambda x: sigmoid(x))
@@ -125,7 +148,7 @@ def run_baseline(ctx: Context, c: float = 1.0, write: bool = True) -> tuple[Data
     """TF-IDF + class-balanced one-vs-rest logistic on train+cal; validation metrics
     and labels for the posts to rate (returned as row_pos, post_id, label)."""
     train = ctx.split_rows(["train", "cal"])
-    vocab = _vocab(train)
+    vocab = ctx.vocabulary(["train", "cal"])
     coefs = fit_ovr(ctx, train, vocab, c)
     val = with_margins(ctx.split_rows(["val"]), vocab, coefs)
     m = _metrics(val.select(F.lit("argmax").alias("decoder"), F.col("label").alias("t"), argmax_label().alias("p")),
@@ -160,7 +183,7 @@ def run_expected_value(ctx: Context, c: float = 1.0) -> DataFrame:
 
 def run_tfidf_ridge(ctx: Context, alpha: float = 1.0) -> DataFrame:
     train = ctx.split_rows(["train"])
-    vocab = _vocab(train)
+    vocab = ctx.vocabulary(["train"])
     feats = materialize(features.tfidf_vectors(train, vocab).select("label", "features"), ctx.spark, "ridge_tfidf")
     model = models.fit_sparse_ridge(feats, alpha)
     w = model.coefficients.toArray()
@@ -176,7 +199,7 @@ def run_tfidf_ridge(ctx: Context, alpha: float = 1.0) -> DataFrame:
 
 def run_ordinal_logistic(ctx: Context, alpha: float = 1.0) -> DataFrame:
     train = ctx.split_rows(["train"])
-    vocab = _vocab(train)
+    vocab = ctx.vocabulary(["train"])
     feats = materialize(features.tfidf_vectors(train, vocab).select("label", "features"), ctx.spark, "it_train")
     w, cuts = models.fit_immediate_threshold(feats, vocab.size, K, alpha, tol=ctx.fit_tol)
     dot = models.sparse_dot_udf(w)
@@ -189,7 +212,7 @@ def run_ordinal_logistic(ctx: Context, alpha: float = 1.0) -> DataFrame:
 
 def run_cumulative(ctx: Context, c: float = 2.0) -> DataFrame:
     train = ctx.split_rows(["train"])
-    vocab = _vocab(train, min_df=2, max_terms=50_000)
+    vocab = ctx.vocabulary(["train"], min_df=2, max_terms=50_000)
     df = train.withColumn("_sign", models.flip_sign())
     df = features.tfidf_vectors(df, vocab, out_col="features_signed", sign_col="_sign", extra=1)
     feats = materialize(df.select("post_id", "label", "_sign", "features_signed"), ctx.spark, "cum")
