@@ -78,8 +78,13 @@ def term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _vocab(spark, tables_dir, min_df=3, max_terms=30_000):
+    """The written corpus, its lazy per-post term counts and the vocabulary.
+
+    The counts stay lazy: every use starts from the same hash partitioning of
+    the written corpus by post id, which Spark shuffles once and reuses.
+    """
     c = materialize(corpus(spark, tables_dir), spark, "corpus")
-    counts = materialize(features.term_counts(c), spark, "term_counts")
+    counts = features.term_counts(c)
     return c, counts, features.fit_vocabulary(counts, c.count(), min_df=min_df, max_terms=max_terms)
 
 
@@ -88,6 +93,9 @@ def tfidf_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # The post-id partitioning of the counts carries through the broadcast
+    # vocabulary join and the per-post norm: the corpus is shuffled once, and
+    # the larger (post, term) rows are never shuffled or written.
     _, counts, vocab = _vocab(spark, tables_dir)
     return features.tfidf_long(counts, vocab)
 
