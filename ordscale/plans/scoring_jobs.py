@@ -415,6 +415,16 @@ SELECT model, post_id, monotone, score,
 FROM s
 """
 
+NORMALIZE_CLASS_PROBS_SQL = """
+WITH s AS (
+  SELECT model, post_id, class_probs AS p, list_reduce([0.0] || class_probs, lambda a, b: a + b) AS total
+  FROM model_scores WHERE class_probs IS NOT NULL
+), n AS (
+  SELECT model, post_id, CASE WHEN total <> 0 THEN list_transform(p, lambda v: v / total) END AS probs FROM s
+)
+SELECT model, post_id, probs, CAST(list_position(probs, list_max(probs)) - 1 AS INTEGER) AS argmax FROM n
+"""
+
 SCORE_DISTRIBUTION_SQL = f"""
 SELECT model,
   CASE WHEN {_VALID} THEN least(floor(4 * least(4.0, greatest(0.0, score))), 15) / 4.0 END AS bin,
