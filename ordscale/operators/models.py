@@ -1,8 +1,9 @@
 """Model fits as distributed aggregates or MLlib estimators.
 
 * Dense ridge (embeddings): one pass aggregates n, sums, and the Gram matrix
-  X'X and X'y in doubles (d^2 + 2d + 2 numbers, d the embedding size); every
-  alpha is then a d x d solve on the driver.  The intercept is free.
+  X'X and X'y in doubles ((d + 2)^2 numbers, d the embedding size), formed per
+  partition with NumPy; every alpha is then a d x d solve on the driver.  The
+  intercept is free.
 * Sparse ridge (TF-IDF): MLlib ``LinearRegression`` with L-BFGS.  MLlib
   scales the label internally, so ``regParam = alpha * sd(y) / n`` (sample sd)
   minimises sum of squares + alpha * ||w||^2.
@@ -22,6 +23,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import SparseVector, VectorUDT
@@ -29,6 +31,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CUT_SCALE = 1000.0
 
@@ -56,35 +59,60 @@ class Gram:
         return w, float(my - mx @ w)
 
 
+def _gram_partitions(features: str, label: str, by: str | None):
+    """mapInPandas body: one augmented Gram Z'Z per (partition, group), where
+    z = [1, y, x]; NumPy forms it per Arrow batch and adds the batches up."""
+
+    def run(batches):
+        acc: dict = {}
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            keys = pdf[by] if by else pd.Series([None] * len(pdf))
+            codes, groups = pd.factorize(keys, use_na_sentinel=False)
+            x = np.stack(pdf[features].to_numpy()).astype(float)
+            z = np.column_stack([np.ones(len(pdf)), pdf[label].to_numpy(dtype=float), x])
+            for gi, g in enumerate(groups):
+                zg = z[codes == gi]
+                m = zg.T @ zg
+                acc[g] = m if g not in acc else acc[g] + m
+        if acc:
+            out = {"_m": [m.ravel() for m in acc.values()]}
+            if by:
+                out = {by: list(acc.keys()), **out}
+            yield pd.DataFrame(out)
+
+    return run
+
+
 def gram(df: DataFrame, features: str = "x", label: str = "y", by: str | None = None) -> dict | Gram:
     """Aggregate the Gram statistics of array<double> features in one pass.
 
-    With ``by``, one Gram per group value (a bounded number of groups)."""
-    x = F.col(features)
-    y = F.col(label).cast("double")
-    parts = F.concat(
-        F.array(F.lit(1.0), y),
-        x,
-        F.transform(x, lambda a: a * y),
-        F.flatten(F.transform(x, lambda a: F.transform(x, lambda b: a * b))),
-    )
-    vec = df.select(*( [by] if by else []), array_to_vector(parts).alias("_v"))
+    Each partition forms Z'Z of z = [1, y, x] with NumPy over its Arrow batches
+    and emits one (d+2)^2 row; Spark sums those rows (map-side combined), so the
+    work per row is one BLAS update and no per-row d x d array is built.
+    With ``by``, one Gram per group value (a bounded number of groups).
+    """
+    cols = ([by] if by else []) + [features, label]
+    src = df.select(*cols).filter(F.col(features).isNotNull() & F.col(label).isNotNull())
+    fields = ([src.schema[by]] if by else []) + [T.StructField("_m", T.ArrayType(T.DoubleType()))]
+    parts = src.mapInPandas(_gram_partitions(features, label, by), T.StructType(fields))
+    vec = parts.select(*([by] if by else []), array_to_vector("_m").alias("_v"))
     summ = Summarizer.metrics("sum")
     if by:
         rows = vec.groupBy(by).agg(summ.summary(F.col("_v")).alias("s")).collect()
         return {r[by]: _unpack(r["s"]["sum"].toArray()) for r in rows}
     row = vec.agg(summ.summary(F.col("_v")).alias("s")).collect()[0]
+    if row["s"] is None:
+        raise ValueError("no rows to fit")
     return _unpack(row["s"]["sum"].toArray())
 
 
 def _unpack(v: np.ndarray) -> Gram:
-    # layout: n, sum y, sum x (d), sum x*y (d), sum x x' (d*d); len = 2 + 2d + d^2
-    d = int(round(-1 + np.sqrt(1 + (len(v) - 2))))
-    n, sy = v[0], v[1]
-    sx = v[2 : 2 + d]
-    sxy = v[2 + d : 2 + 2 * d]
-    sxx = v[2 + 2 * d :].reshape(d, d)
-    return Gram(n=n, sx=sx, sy=sy, sxx=sxx, sxy=sxy)
+    # v is Z'Z of z = [1, y, x] flattened: (d + 2)^2 values
+    k = int(round(np.sqrt(len(v))))
+    m = v.reshape(k, k)
+    return Gram(n=m[0, 0], sx=m[0, 2:].copy(), sy=m[0, 1], sxx=m[2:, 2:].copy(), sxy=m[1, 2:].copy())
 
 
 def dense_score(w: np.ndarray, b: float, features: str = "x"):
