@@ -194,20 +194,40 @@ def fit_penalized_logistic(df: DataFrame, problems: list, c: float, size: int,
     return model.coefficients.toArray().reshape(p, size)
 
 
+def _flatten_vectors(v: pd.DataFrame):
+    """A batch of ML vectors (type, size, indices, values columns) as flat
+    (owner row, index, value) arrays, plus the mask of non-NULL rows."""
+    ok = v["type"].notna().to_numpy()
+    rows = np.nonzero(ok)[0]
+    vals = v["values"].to_numpy()[ok]
+    idxs = v["indices"].to_numpy()[ok]
+    dense = v["type"].to_numpy()[ok] == 1
+    if dense.any():
+        idxs = idxs.copy()
+        for j in np.nonzero(dense)[0]:
+            idxs[j] = np.arange(len(vals[j]), dtype=np.int64)
+    lens = v["values"][ok].str.len().to_numpy(dtype=np.int64)
+    flat_v = np.concatenate(list(vals)).astype(float) if len(vals) else np.zeros(0)
+    flat_i = np.concatenate(list(idxs)).astype(np.int64) if len(idxs) else np.zeros(0, dtype=np.int64)
+    return ok, np.repeat(rows, lens), flat_i, flat_v
+
+
 def margins_udf(coefs: np.ndarray, size: int):
-    """Arrow UDF: margins x . w + b for a (K, size+1) coefficient matrix."""
+    """Pandas UDF: margins x . w_k + b_k for a (K, size+1) coefficient matrix,
+    one NumPy gather and K bincounts per Arrow batch."""
     w = coefs[:, :size]
     b = coefs[:, size]
 
-    def margins(v):
-        if v is None:
-            return None
-        idx = np.asarray(v.indices)
-        val = np.asarray(v.values)
-        m = w[:, idx] @ val + b if idx.size else b.copy()
-        return [float(t) for t in m]
+    @F.pandas_udf("array<double>")
+    def margins(v: pd.DataFrame) -> pd.Series:
+        n = len(v)
+        ok, owner, idx, val = _flatten_vectors(v)
+        m = np.tile(b, (n, 1))
+        for k in range(w.shape[0]):
+            m[:, k] += np.bincount(owner, weights=w[k, idx] * val, minlength=n)
+        return pd.Series([m[r] if ok[r] else None for r in range(n)])
 
-    return F.udf(margins, "array<double>", useArrow=True)
+    return margins
 
 
 def immediate_threshold_rows(df: DataFrame, k: int, features: str = "features", label: str = "label") -> DataFrame:
@@ -255,10 +275,13 @@ def fit_immediate_threshold(df: DataFrame, size: int, k: int, alpha: float = 1.0
 
 
 def sparse_dot_udf(w: np.ndarray, b: float = 0.0):
-    def dot(v):
-        if v is None:
-            return None
-        idx = np.asarray(v.indices)
-        return float(np.dot(w[idx], np.asarray(v.values)) + b) if idx.size else float(b)
+    """Pandas UDF: x . w + b per row, one NumPy gather and bincount per batch."""
+
+    @F.pandas_udf("double")
+    def dot(v: pd.DataFrame) -> pd.Series:
+        n = len(v)
+        ok, owner, idx, val = _flatten_vectors(v)
+        out = np.bincount(owner, weights=w[idx] * val, minlength=n) + b
+        return pd.Series(np.where(ok, out, np.nan))
 
-    return F.udf(dot, "double", useArrow=True)
+    return dot

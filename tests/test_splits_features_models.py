@@ -124,3 +124,23 @@ def test_cumulative_targets_sum_to_label(spark, sf001):
     c = cleaning_jobs.clean_labeled_posts(spark, sf001).select("post_id", "label")
     bad = sums.join(c, "post_id").filter((F.col("s") != F.col("label")) | (F.col("n") != 4)).count()
     assert bad == 0
+
+
+def test_scoring_udfs_match_numpy(spark):
+    from pyspark.ml.linalg import DenseVector, SparseVector
+
+    rng = np.random.default_rng(5)
+    coefs = rng.normal(size=(3, 7))  # 6 features and an intercept
+    vecs = [SparseVector(6, [0, 4], [0.5, -2.0]), SparseVector(6, [], []), DenseVector(rng.normal(size=6)),
+            None, SparseVector(6, [5], [3.0])]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(vecs)], ["i", "v"])
+    got = df.select(
+        "i", models.margins_udf(coefs, 6)(F.col("v")).alias("m"), models.sparse_dot_udf(coefs[0, :6], 1.5)(F.col("v")).alias("d")
+    ).orderBy("i").collect()
+    for r, v in zip(got, vecs):
+        if v is None:
+            assert r["m"] is None and r["d"] is None
+            continue
+        x = v.toArray()
+        assert np.allclose(r["m"], coefs[:, :6] @ x + coefs[:, 6], atol=1e-12)
+        assert r["d"] == pytest.approx(coefs[0, :6] @ x + 1.5, abs=1e-12)
