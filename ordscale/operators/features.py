@@ -18,13 +18,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from ordscale.functions.text import WORD_CLASS
+from ordscale.operators import vectors
 
 TOKEN_PATTERN = f"[{WORD_CLASS}]{{2,}}"
 
@@ -112,8 +113,8 @@ def tfidf_vectors(df: DataFrame, vocab: Vocabulary, text_col: str = "text", out_
     """Append a sparse TF-IDF vector column, row-locally (no shuffle).
 
     Term counts come from ``CountVectorizerModel.from_vocabulary`` on the JVM;
-    one Arrow-batched UDF applies the sublinear weighting, the IDF and the L2
-    norm.  With ``extra`` > 0, that many trailing slots are added, the first
+    one pandas UDF applies the sublinear weighting, the IDF and the L2 norm to
+    a whole Arrow batch at once.  With ``extra`` > 0, that many trailing slots are added, the first
     holding ``extra_value`` (a constant column for a penalised intercept), and
     a row's whole vector is multiplied by ``sign_col`` when given.
     """
@@ -123,26 +124,27 @@ def tfidf_vectors(df: DataFrame, vocab: Vocabulary, text_col: str = "text", out_
     counted = cv.transform(with_terms) if vocab.size else with_terms.withColumn("_tf", F.lit(None))
     idf_b = spark.sparkContext.broadcast(vocab.idf)
     size = vocab.size + extra
+    base = vocab.size
 
-    def reweight(tf, sign):
+    @F.pandas_udf(VectorUDT())
+    def reweight(tf: pd.DataFrame, sign: pd.Series) -> pd.DataFrame:
         idf = idf_b.value
-        if tf is None or len(tf.indices) == 0:
-            idx = np.array([], dtype=np.int32)
-            val = np.array([], dtype=float)
-        else:
-            idx = np.asarray(tf.indices, dtype=np.int32)
-            val = (1.0 + np.log(np.asarray(tf.values, dtype=float))) * idf[idx]
-            val = val / np.sqrt(np.dot(val, val))
+        n = len(tf)
+        if not isinstance(tf, pd.DataFrame):  # no vocabulary: every count vector is NULL
+            tf = pd.DataFrame({"type": np.full(n, np.nan), "size": np.full(n, np.nan),
+                               "indices": [None] * n, "values": [None] * n})
+        ok, owner, idx, val = vectors.flatten(tf)
+        w = (1.0 + np.log(val)) * idf[idx]
+        norm = np.sqrt(np.bincount(owner, weights=w * w, minlength=n))
+        w = w / norm[owner] if len(w) else w
+        counts = np.bincount(owner, minlength=n)
         if extra:
-            idx = np.concatenate([idx, [vocab.size]]).astype(np.int32)
-            val = np.concatenate([val, [extra_value]])
-        if sign is not None and sign < 0:
-            val = -val
-        return SparseVector(size, idx, val)
+            idx, w, counts = vectors.append_last(idx, w, counts, np.full(n, base), np.full(n, extra_value))
+        flip = np.where(sign.to_numpy(dtype=float) < 0, -1.0, 1.0)
+        return vectors.sparse_frame(size, idx, w * np.repeat(flip, counts), counts)
 
-    udf = F.udf(reweight, VectorUDT(), useArrow=True)
     sign = F.col(sign_col) if sign_col else F.lit(None).cast("double")
-    return counted.withColumn(out_col, udf(F.col("_tf"), sign)).drop("_terms", "_tf")
+    return counted.withColumn(out_col, reweight(F.col("_tf"), sign)).drop("_terms", "_tf")
 
 
 def top_terms_per_class(counts: DataFrame, corpus: DataFrame, top: int = 10, id_col: str = "post_id") -> DataFrame:

@@ -26,13 +26,15 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordscale.operators import vectors
+
 CUT_SCALE = 1000.0
 
 
@@ -170,11 +172,12 @@ def fit_penalized_logistic(df: DataFrame, problems: list, c: float, size: int,
     )
     stacked = df.select(features, sign, F.inline(blocks)).filter(F.col("_w") > 0)
 
-    def shift(v, blk):
-        idx = np.asarray(v.indices, dtype=np.int64) + blk * size
-        return SparseVector(p * size, idx.astype(np.int32), np.asarray(v.values))
+    @F.pandas_udf(VectorUDT())
+    def shift_udf(v: pd.DataFrame, blk: pd.Series) -> pd.DataFrame:
+        ok, owner, idx, val = vectors.flatten(v)
+        counts = np.bincount(owner, minlength=len(v))
+        return vectors.sparse_frame(p * size, idx + blk.to_numpy(dtype=np.int64)[owner] * size, val, counts)
 
-    shift_udf = F.udf(shift, VectorUDT(), useArrow=True)
     y = F.when(F.col(sign) < 0, 1.0 - F.col("_t")).otherwise(F.col("_t"))
     rows = stacked.select(shift_udf(F.col(features), F.col("_blk")).alias("_x"), y.alias("_y"), "_w")
     total_w = stacked.agg(F.sum("_w")).collect()[0][0]
@@ -194,24 +197,6 @@ def fit_penalized_logistic(df: DataFrame, problems: list, c: float, size: int,
     return model.coefficients.toArray().reshape(p, size)
 
 
-def _flatten_vectors(v: pd.DataFrame):
-    """A batch of ML vectors (type, size, indices, values columns) as flat
-    (owner row, index, value) arrays, plus the mask of non-NULL rows."""
-    ok = v["type"].notna().to_numpy()
-    rows = np.nonzero(ok)[0]
-    vals = v["values"].to_numpy()[ok]
-    idxs = v["indices"].to_numpy()[ok]
-    dense = v["type"].to_numpy()[ok] == 1
-    if dense.any():
-        idxs = idxs.copy()
-        for j in np.nonzero(dense)[0]:
-            idxs[j] = np.arange(len(vals[j]), dtype=np.int64)
-    lens = v["values"][ok].str.len().to_numpy(dtype=np.int64)
-    flat_v = np.concatenate(list(vals)).astype(float) if len(vals) else np.zeros(0)
-    flat_i = np.concatenate(list(idxs)).astype(np.int64) if len(idxs) else np.zeros(0, dtype=np.int64)
-    return ok, np.repeat(rows, lens), flat_i, flat_v
-
-
 def margins_udf(coefs: np.ndarray, size: int):
     """Pandas UDF: margins x . w_k + b_k for a (K, size+1) coefficient matrix,
     one NumPy gather and K bincounts per Arrow batch."""
@@ -221,7 +206,7 @@ def margins_udf(coefs: np.ndarray, size: int):
     @F.pandas_udf("array<double>")
     def margins(v: pd.DataFrame) -> pd.Series:
         n = len(v)
-        ok, owner, idx, val = _flatten_vectors(v)
+        ok, owner, idx, val = vectors.flatten(v)
         m = np.tile(b, (n, 1))
         for k in range(w.shape[0]):
             m[:, k] += np.bincount(owner, weights=w[k, idx] * val, minlength=n)
@@ -242,13 +227,15 @@ def immediate_threshold_rows(df: DataFrame, k: int, features: str = "features",
     )
     exploded = df.select(features, F.inline(cuts))
 
-    def augment(v, cut):
-        size = v.size
-        idx = np.concatenate([np.asarray(v.indices), [size + cut]]).astype(np.int32)
-        val = np.concatenate([np.asarray(v.values), [-CUT_SCALE]])
-        return SparseVector(size + k - 1, idx, val)
+    @F.pandas_udf(VectorUDT())
+    def udf(v: pd.DataFrame, cut: pd.Series) -> pd.DataFrame:
+        ok, owner, idx, val = vectors.flatten(v)
+        size = int(v["size"].dropna().iloc[0]) if v["size"].notna().any() else 0
+        counts = np.bincount(owner, minlength=len(v))
+        cuts = cut.to_numpy(dtype=np.int64)
+        idx, val, counts = vectors.append_last(idx, val, counts, size + cuts, np.full(len(v), -CUT_SCALE))
+        return vectors.sparse_frame(size + k - 1, idx, val, counts)
 
-    udf = F.udf(augment, VectorUDT(), useArrow=True)
     return exploded.select(udf(F.col(features), F.col("cut")).alias("_xa"), F.col("target"))
 
 
@@ -280,7 +267,7 @@ def sparse_dot_udf(w: np.ndarray, b: float = 0.0):
     @F.pandas_udf("double")
     def dot(v: pd.DataFrame) -> pd.Series:
         n = len(v)
-        ok, owner, idx, val = _flatten_vectors(v)
+        ok, owner, idx, val = vectors.flatten(v)
         out = np.bincount(owner, weights=w[idx] * val, minlength=n) + b
         return pd.Series(np.where(ok, out, np.nan))
 
