@@ -41,8 +41,8 @@ def _col(c: Column | str) -> Column:
 
 @F.pandas_udf(T.StringType())
 def _html_unescape(s: pd.Series) -> pd.Series:
-    # Only values holding '&' can change; the rest pass through untouched.
-    return s.map(lambda v: html.unescape(v) if isinstance(v, str) and "&" in v else v)
+    # Values arrive NULL unless they hold '&'; NULL stays NULL.
+    return s.map(lambda v: html.unescape(v) if isinstance(v, str) else None)
 
 
 def decode_entities(c: Column | str) -> Column:
@@ -50,10 +50,12 @@ def decode_entities(c: Column | str) -> Column:
 
     Uses the standard HTML5 unescape algorithm, so ``&amp;lt;`` becomes
     ``&lt;`` and unknown entities stay as they are.  This is the one step that
-    runs in Python (an Arrow-batched pandas UDF); rows without ``&`` skip it.
+    runs in Python (an Arrow-batched pandas UDF).  Only values holding ``&``
+    can change, so only those are sent: the others reach Python as NULL and
+    keep their JVM value.
     """
     x = _col(c)
-    return F.when(x.contains("&"), _html_unescape(x)).otherwise(x)
+    return F.coalesce(_html_unescape(F.when(x.contains("&"), x)), x)
 
 
 def unescape_slashes(c: Column | str) -> Column:
