@@ -93,3 +93,22 @@ def test_csv_reader(spark):
     assert rows[5]["label"] is None and rows[5]["text"] is None and rows[5]["source"] is None
     assert rows[6]["text"] is None and rows[6]["collected_at"] is None
     assert len(rows) == 6
+
+
+def test_stream_restarts_neither_drop_nor_repeat(spark, sf001):
+    # A second run on the same checkpoint finds every file processed.
+    out = tempfile.mkdtemp(prefix="stream-")
+    first = _rows(stream_corpus.stream_clean_posts(spark, sf001, out_dir=f"{out}/corpus"))
+    assert _rows(stream_corpus.stream_clean_posts(spark, sf001, out_dir=f"{out}/corpus")) == first
+
+    scored = monitors.stream_score_posts(spark, sf001, out_dir=f"{out}/scores")
+    n = scored.count()
+    again = monitors.stream_score_posts(spark, sf001, out_dir=f"{out}/scores")
+    assert again.count() == n == again.select("row_pos").distinct().count()
+    assert _rows(again) == _rows(scored)
+
+    daily = _rows(monitors.stream_daily_class_counts(spark, sf001, out_dir=f"{out}/daily"))
+    assert _rows(monitors.stream_daily_class_counts(spark, sf001, out_dir=f"{out}/daily")) == daily
+
+    m = _rows(monitors.stream_model_metrics(spark, sf001, out_dir=f"{out}/metrics"))
+    assert _rows(monitors.stream_model_metrics(spark, sf001, out_dir=f"{out}/metrics")) == m
