@@ -104,11 +104,13 @@ def invalid_label_report(annotated: DataFrame) -> DataFrame:
     return annotated.filter(F.col("label_clean").isNull()).groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def label_noise_by_source(annotated: DataFrame, verdicts: DataFrame) -> DataFrame:
+def label_noise_by_source(annotated: DataFrame) -> DataFrame:
     """Per source: rows lost to invalid labels, empty text, conflicts, duplicates.
 
-    Rows are first aggregated per (text, source), so the join with the per-text
-    verdicts moves at most one row per text and source; a hot text cannot skew it.
+    One aggregate per (text, source) carries the counts, the usable label range
+    and the smallest kept-row candidate; a window over each text's few rows (one
+    per source) turns those into the text's verdict.  So the input is read and
+    normalised once, no join is needed, and a hot text is combined map-side.
     """
     usable = F.col("label_clean").isNotNull() & F.coalesce(F.length("text_clean") > 0, F.lit(False))
     per_ts = annotated.groupBy("text_clean", "source").agg(
@@ -116,14 +118,19 @@ def label_noise_by_source(annotated: DataFrame, verdicts: DataFrame) -> DataFram
         F.sum(F.when(F.col("label_clean").isNull(), 1).otherwise(0)).alias("invalid_label"),
         F.sum(F.when(F.col("label_clean").isNotNull() & ~usable, 1).otherwise(0)).alias("empty_text"),
         F.sum(F.when(usable, 1).otherwise(0)).alias("usable"),
+        F.min(F.when(usable, F.col("label_clean"))).alias("lo"),
+        F.max(F.when(usable, F.col("label_clean"))).alias("hi"),
+        F.min(
+            F.when(usable, F.struct(F.col("post_id"), F.col("source"), F.col("collected_at"), F.col("label_clean")))
+        ).alias("keep"),
     )
-    v = verdicts.filter(F.col("usable_rows") > 0).select(
-        "text_clean",
-        (F.col("min_label") != F.col("max_label")).alias("conflict"),
-        F.col("keep.source").alias("kept_source"),
+    text = Window.partitionBy("text_clean")
+    j = per_ts.select(
+        "source", "rows", "invalid_label", "empty_text", "usable",
+        F.coalesce(F.min("lo").over(text) != F.max("hi").over(text), F.lit(False)).alias("conflict"),
+        F.min("keep").over(text)["source"].alias("kept_source"),
     )
-    j = per_ts.join(v, "text_clean", "left")
-    conflict = F.coalesce(F.col("conflict"), F.lit(False))
+    conflict = F.col("conflict")
     kept_here = (~conflict) & (F.col("usable") > 0) & F.col("kept_source").eqNullSafe(F.col("source"))
     kept_n = F.when(kept_here, 1).otherwise(0)
     return j.groupBy("source").agg(

@@ -66,7 +66,7 @@ def test_hot_text(spark, skew_conf, hot_labels):
         and len({ref.label(x[2]) for x in rows if ref.text(x[1]) == ref.text(r[1]) and ref.label(x[2]) is not None}) > 1
     )
 
-    noise = profiling.label_noise_by_source(ann, v).collect()
+    noise = profiling.label_noise_by_source(ann).collect()
     assert sum(r["rows"] for r in noise) == len(rows)
     assert sum(r["kept"] for r in noise) == len(got)
     for r in noise:
