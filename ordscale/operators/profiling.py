@@ -12,6 +12,7 @@ from pyspark.sql.window import Window
 
 from ordscale.functions.text import char_length, has_entity, has_handle, has_link
 from ordscale.functions.times import month_start, parse_collected_at
+from ordscale.scale import DEFAULT_SCALE, Scale
 
 
 def _share(count_col: str, *partition: str):
@@ -80,24 +81,33 @@ def duplicate_group_sizes(annotated: DataFrame, top: int = 20) -> DataFrame:
     return groups.orderBy(F.desc("rows"), F.asc("text_clean")).limit(top)
 
 
-def hot_text_report(annotated: DataFrame) -> DataFrame:
+def hot_text_report(annotated: DataFrame, scale: Scale = DEFAULT_SCALE) -> DataFrame:
     """Label mix of the single most repeated non-empty cleaned text.
 
-    Three small aggregates: the total row count (a scalar), per-text counts
-    (top one picked with an ordered limit) and the per-label counts of that text.
+    One aggregate per text carries its row count and a count per label (the
+    labels are the K scale values or NULL, so the buffer is fixed-width and
+    combines map-side); an ordered limit picks the top text, whose label counts
+    become the rows.  The total row count is a scan-only count.
     """
     total = annotated.count()
-    per_text = (
+    lab = F.col("label_clean")
+    cells = [F.sum(F.when(lab == i, 1).otherwise(0)).alias(f"_n{i}") for i in range(scale.k)]
+    cells.append(F.sum(F.when(lab.isNull(), 1).otherwise(0)).alias("_nnull"))
+    top = (
         annotated.filter(F.length("text_clean") > 0)
         .groupBy("text_clean")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.desc("n"), F.asc("text_clean"))
+        .agg(F.count(F.lit(1)).alias("_n"), *cells)
+        .orderBy(F.desc("_n"), F.asc("text_clean"))
         .limit(1)
-        .select("text_clean")
     )
-    hot_rows = annotated.join(F.broadcast(per_text), "text_clean", "left_semi")
-    mix = hot_rows.groupBy("text_clean", "label_clean").agg(F.count(F.lit(1)).alias("rows"))
-    return mix.select("text_clean", "label_clean", "rows", (F.col("rows") / F.lit(float(total))).alias("share"))
+    per_label = F.array(
+        *[F.struct(F.lit(i).cast("int").alias("label_clean"), F.col(f"_n{i}").alias("rows")) for i in range(scale.k)],
+        F.struct(F.lit(None).cast("int").alias("label_clean"), F.col("_nnull").alias("rows")),
+    )
+    mix = top.select("text_clean", F.inline(per_label)).filter(F.col("rows") > 0)
+    return mix.select(
+        "text_clean", "label_clean", F.col("rows").cast("bigint"), (F.col("rows") / F.lit(float(total))).alias("share")
+    )
 
 
 def invalid_label_report(annotated: DataFrame) -> DataFrame:
