@@ -45,6 +45,12 @@ def _html_unescape(s: pd.Series) -> pd.Series:
     return s.map(lambda v: html.unescape(v) if isinstance(v, str) else None)
 
 
+# Declared nondeterministic only so the optimizer never duplicates it: a
+# filter on the cleaned text is then not pushed below the projection that
+# computes it, and each value is decoded once.
+_html_unescape_once = _html_unescape.asNondeterministic()
+
+
 def decode_entities(c: Column | str) -> Column:
     """Decode HTML5 named and numeric entities exactly once.
 
@@ -55,7 +61,7 @@ def decode_entities(c: Column | str) -> Column:
     keep their JVM value.
     """
     x = _col(c)
-    return F.coalesce(_html_unescape(F.when(x.contains("&"), x)), x)
+    return F.coalesce(_html_unescape_once(F.when(x.contains("&"), x)), x)
 
 
 def unescape_slashes(c: Column | str) -> Column:
