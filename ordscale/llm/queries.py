@@ -7,9 +7,14 @@ text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic), ``benchmark``
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ordscale.llm import decontamination
+from ordscale.llm import bpe, decontamination, quality, token_files
+from ordscale.session import materialize, run_folder
+
+TOKENIZER = "word_bpe_49k.json"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -22,3 +27,28 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
     )
     return decontamination.contamination_digest(found)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of every document and whether the quality rules keep it."""
+    stats = materialize(quality.document_statistics(_table(spark, tables_dir, "documents")), spark, "statistics")
+    model = quality.fit_quality_trees(stats, _table(spark, tables_dir, "labels"))
+    return quality.judge_documents(stats, model)
+
+
+def tokenizer_file(folder: str | None = None) -> str:
+    """Path of the tokenizer file in ``folder``, or in the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
+def token_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as searchable token files and list the documents read back from them."""
+    path = run_folder(spark, "tokens")
+    token_files.write_token_files(_table(spark, tables_dir, "documents"), path, tokenizer_file())
+    return token_files.read_documents(spark, path)
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    encoded = bpe.encode_documents(_table(spark, tables_dir, "documents"), tokenizer_file(), decode=True)
+    return bpe.encoding_digest(encoded)
