@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ordscale.llm import bpe, decontamination, quality, token_files
+from ordscale.llm import bpe, decontamination, line_dedup, quality, token_files, toxicity
 from ordscale.session import materialize, run_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -52,3 +53,25 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     encoded = bpe.encode_documents(_table(spark, tables_dir, "documents"), tokenizer_file(), decode=True)
     return bpe.encoding_digest(encoded)
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """Whether a document's label is kept from training, a third of all."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, from a model that never saw the held-out labels."""
+    documents = _table(spark, tables_dir, "documents")
+    model = toxicity.fit_toxicity(documents, _table(spark, tables_dir, "labels"), ~held_out())
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.TOXIC_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the lines that stand in an earlier place, up to one edited character."""
+    return line_dedup.drop_repeated_lines(_table(spark, tables_dir, "documents"))
