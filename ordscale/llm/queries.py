@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordscale.llm import bpe, decontamination, line_dedup, quality, token_files, toxicity
+from ordscale.llm import bpe, decontamination, line_dedup, quality, token_files, toxicity, url_filter
 from ordscale.session import materialize, run_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -75,3 +75,18 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without the lines that stand in an earlier place, up to one edited character."""
     return line_dedup.drop_repeated_lines(_table(spark, tables_dir, "documents"))
+
+
+#: Verdicts by host and beginning of the path.
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's URL."""
+    return url_filter.judge_urls(_table(spark, tables_dir, "pages"), URL_RULES)
