@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordscale.llm import bpe, decontamination, line_dedup, quality, token_files, toxicity, url_filter
+from ordscale.llm import bpe, decontamination, line_dedup, quality, shingle_join, token_files, toxicity, url_filter
 from ordscale.session import materialize, run_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -90,3 +90,8 @@ URL_RULES = {
 def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's URL."""
     return url_filter.judge_urls(_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by 75 % common five-word shingles."""
+    return shingle_join.similar_documents(_table(spark, tables_dir, "documents"))
