@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -68,8 +68,8 @@ class Signatures:
         real = self.frequent[at] == s[may]
         return may[real][np.argsort(self.counts[at[real]], kind="stable")]
 
-    def keys(self, s: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Keys of rare shingles, and keys of frequent ones.
+    def keys(self, s: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+        """Keys of rare shingles, keys of frequent ones, and how many frequent ones there are.
 
         With at most ``n - least`` shingles missing from the other document, a
         prefix must hold one more than that, where each class counts for one
@@ -81,10 +81,10 @@ class Signatures:
         rare = np.delete(s, frequent)[:need]
         need -= len(rare)
         if need <= 0 or not n:
-            return rare, rare[:0]
+            return rare, rare[:0], len(frequent)
         f = s[frequent]
         band = int(np.log(n) / np.log(100 / self.percent) + 1e-9)
-        return rare, np.unique(np.concatenate([self._combined(f, need, b) for b in (band, band + 1)]))
+        return rare, np.unique(np.concatenate([self._combined(f, need, b) for b in (band, band + 1)])), len(f)
 
     def _combined(self, f: np.ndarray, need: int, band: int) -> np.ndarray:
         """Keys for partners of about the size ``band`` stands for; both sides use the same classes."""
@@ -126,21 +126,31 @@ def _statistics(docs: DataFrame) -> DataFrame:
 
 
 def _index(docs: DataFrame, frequent: np.ndarray, counts: np.ndarray, percent: int) -> DataFrame:
+    """Rows (key, id, size, most, hot).
+
+    ``most`` bounds what two documents can have in common if they meet at this
+    key only.  Keys of frequent shingles (``hot``) exist only for documents whose
+    rare shingles are all keys too, so without one of those in common just the
+    frequent ones can be shared.
+    """
     shared = docs.sparkSession.sparkContext.broadcast((frequent, counts))
 
     def work(part: pa.RecordBatch) -> dict:
         signatures = Signatures(*shared.value, percent)
         ids, sets = part.column("id").to_numpy(zero_copy_only=False), shingle_sets(part.column("text"))
-        found = [keys for s in sets for keys in signatures.keys(s)]
+        rare, hot, frequent = zip(*map(signatures.keys, sets))
+        found = [keys for both in zip(rare, hot) for keys in both]
         sizes = np.array([len(k) for k in found], dtype=np.int64)
+        n = np.array([len(s) for s in sets])
         return {
             "key": np.concatenate(found).view(np.int64),
             "id": np.repeat(np.repeat(ids, 2), sizes).astype(np.int64),
-            "size": np.repeat(np.repeat([len(s) for s in sets], 2), sizes).astype(np.int32),
+            "size": np.repeat(np.repeat(n, 2), sizes).astype(np.int32),
+            "most": np.repeat(np.stack([n, frequent], axis=1).ravel(), sizes).astype(np.int32),
             "hot": np.repeat(np.tile([False, True], len(sets)), sizes),
         }
 
-    return arrays.map_slices(docs, work, "key long, id long, size int, hot boolean")
+    return arrays.map_slices(docs, work, "key long, id long, size int, most int, hot boolean")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -185,25 +195,34 @@ def similar_documents(
         index.withColumn("spread", spread)
         .withColumn("others", F.count("*").over(group))
         .where("hot or others > 1")
-        .select("key", "id", "size"),
+        .select("key", "id", "size", "most"),
         spark,
         "index",
     )
-    first = shared.groupBy("key").agg(F.min("id").alias("b"))
-    stars = shared.join(first, "key").where("id <> b").select(F.col("id").alias("a"), "b").distinct()
+
+    def may_link(size_a: str, most_a: str, size_b: str, most_b: str) -> Column:
+        most = F.least(most_a, most_b)
+        return 100 * most >= percent * (F.col(size_a) + F.col(size_b) - most)
+
+    first = shared.groupBy("key").agg(F.min(F.struct("id", "size", "most")).alias("first"))
+    stars = (
+        shared.join(first, "key")
+        .where((F.col("id") != F.col("first.id")) & may_link("size", "most", "first.size", "first.most"))
+        .select(F.col("id").alias("a"), F.col("first.id").alias("b"))
+        .distinct()
+    )
     stars = materialize(stars, spark, "pairs")
-    members = stars.select(F.col("a").alias("id")).union(stars.select("b")).distinct()
-    texts = materialize(docs.join(members, "id"), spark, "texts")
+    texts = materialize(docs.join(shared.select("id").distinct(), "id"), spark, "texts")
     links = materialize(_verified(stars, texts, percent), spark, "links")
     known = connected_components(links)
 
     placed = shared.join(known.withColumnRenamed("node", "id"), "id", "left").select(
-        "key", "id", "size", F.coalesce("component", "id").alias("component")
+        "key", "id", "size", "most", F.coalesce("component", "id").alias("component")
     )
     mixed = placed.groupBy("key").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).where("_a <> _b")
     open_ = materialize(placed.join(mixed.select("key"), "key", "left_semi"), spark, "open")
-    x, y = (open_.select("key", *(F.col(c).alias(f"{c}_{k}") for c in ("id", "size", "component"))) for k in "ab")
-    near = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
+    x, y = (open_.select("key", *(F.col(c).alias(f"{c}_{k}") for c in ("id", "size", "most", "component"))) for k in "ab")
+    near = may_link("size_a", "most_a", "size_b", "most_b")
     rest = (
         x.join(y, "key")
         .where((F.col("id_a") > F.col("id_b")) & (F.col("component_a") != F.col("component_b")) & near)
