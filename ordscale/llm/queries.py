@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordscale.llm import bpe, decontamination, line_dedup, quality, shingle_join, token_files, toxicity, url_filter
+from ordscale.llm import bpe, decontamination, line_dedup, passages, quality, shingle_join, token_files, toxicity, url_filter
 from ordscale.session import materialize, run_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -95,3 +95,8 @@ def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents linked by 75 % common five-word shingles."""
     return shingle_join.similar_documents(_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share, with the first document that holds each."""
+    return passages.repeated_passages(_table(spark, tables_dir, "documents"))
