@@ -15,7 +15,7 @@ from __future__ import annotations
 import heapq
 import json
 import unicodedata
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -189,11 +189,11 @@ class WordEncoder:
                 at = found.end()
         return out
 
-    def learn(self, parts: Iterable[str]) -> dict[str, bytes]:
-        """Encode what is not known yet; returns ids (4 bytes each, little-endian) by part."""
+    def learn(self, parts: set[str]) -> None:
+        """Encode what is not known yet: ids (4 bytes each, little-endian) by part."""
         if len(self.known) > CACHED_WORDS:
             self.known, self.words = {"": b""}, dict(self.special_words)
-        new = [p for p in parts if p not in self.known]
+        self.fresh = new = list(parts - self.known.keys())
         split = [self.pieces(p) for p in new]
         found = self.words
         words = list({w for ws in split for w in ws if w not in found})
@@ -207,16 +207,18 @@ class WordEncoder:
         raw = self.raw.__getitem__
         for w, ids, bad in zip(words, proposed, failed.tolist()):
             found[w] = b"".join(map(raw, self.merge(self.characters(w + self.suffix)) if bad else ids))
-        out = {p: found[ws[0]] if len(ws) == 1 else b"".join([found[w] for w in ws]) for p, ws in zip(new, split)}
-        self.known.update((p, b) for p, b in out.items() if len(p) <= CACHED_LENGTH)
-        return out
+        self.known.update(
+            (p, found[ws[0]] if len(ws) == 1 else b"".join([found[w] for w in ws])) for p, ws in zip(new, split)
+        )
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text, 4 bytes each, little-endian (nulls count as empty)."""
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        long = self.learn({p for ps in split for p in ps})
-        known = self.known
-        return [b"".join([known[p] if p in known else long[p] for p in ps]) for ps in split]
+        self.learn(set().union(*split))
+        out = [b"".join(map(self.known.__getitem__, ps)) for ps in split]
+        for part in [p for p in self.fresh if len(p) > CACHED_LENGTH]:
+            del self.known[part]
+        return out
 
     def decode(self, ids: bytes) -> str:
         """The tokens' names with a space between, special ones included."""

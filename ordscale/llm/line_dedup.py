@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordscale.llm.scratch import Scratch
 from ordscale.session import materialize
 
 MIN_NEAR_CHARS = 20
@@ -83,12 +84,13 @@ def _lines(documents: DataFrame) -> DataFrame:
     )
 
 
-def near_lines(documents: DataFrame, distinct: DataFrame, min_chars: int = MIN_NEAR_CHARS) -> DataFrame:
+def near_lines(
+    documents: DataFrame, distinct: DataFrame, scratch: Scratch, min_chars: int = MIN_NEAR_CHARS
+) -> DataFrame:
     """Hashes of distinct lines that are one edit from an earlier, different line.
 
     ``distinct`` has each line's hash, first place and half variants.
     """
-    spark = documents.sparkSession
     halves = distinct.where(F.col("chars") >= min_chars).select(
         "line_hash", "place", F.explode("halves").alias("half")
     )
@@ -103,7 +105,7 @@ def near_lines(documents: DataFrame, distinct: DataFrame, min_chars: int = MIN_N
         .select(F.split("text", "\n").alias("lines"), F.explode("open").alias("open"))
         .select("open.*", F.get("lines", F.col("open.place.line_no")).alias("line"))
     )
-    lines = materialize(lines, spark, "open-lines")
+    lines = scratch.table(lines, "open-lines")
     stretch = F.ceil(F.sqrt(F.col("end") - F.col("start")))
     shorter = _shared(_narrow(lines, stretch).drop("line"))
     texts_of = lines.select("line_hash", "line").dropDuplicates(["line_hash"])
@@ -135,16 +137,15 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = MIN_NEAR_CHARS) -
     null, empty and blank texts stay as they are.  ``n_chars``, where present,
     is set anew.
     """
-    spark = documents.sparkSession
+    scratch = Scratch(documents.sparkSession)
     lines = _lines(documents)
-    distinct = materialize(
+    distinct = scratch.table(
         lines.select("place", "line_hash", F.char_length("line").alias("chars"), _halves(F.col("line")).alias("halves"))
         .groupBy("line_hash")
         .agg(F.min("place").alias("place"), F.first("chars").alias("chars"), F.first("halves").alias("halves")),
-        spark,
         "lines",
     )
-    near = near_lines(documents, distinct, min_chars).withColumn("near", F.lit(True))
+    near = near_lines(documents, distinct, scratch, min_chars).withColumn("near", F.lit(True))
     verdicts = distinct.select("line_hash", F.col("place").alias("first")).join(near, "line_hash", "left")
     dropped = (
         lines.select("place", "line_hash")
@@ -154,6 +155,8 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = MIN_NEAR_CHARS) -
         .agg(F.collect_set("place.line_no").alias("_dropped_lines"))
         .select(F.col("doc_id").alias("_dropped_id"), F.col("text_hash").alias("_dropped_hash"), "_dropped_lines")
     )
+    dropped = materialize(dropped, documents.sparkSession, "dropped-lines")
+    scratch.remove()
     same = F.col("doc_id").eqNullSafe(F.col("_dropped_id")) & (F.xxhash64("text") == F.col("_dropped_hash"))
     kept = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("_dropped_lines", at))
     out = documents.join(dropped, same, "left").withColumn(

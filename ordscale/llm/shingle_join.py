@@ -24,6 +24,7 @@ from pyspark.sql.window import Window
 
 from ordscale.llm import arrays
 from ordscale.llm.components import connected_components
+from ordscale.llm.scratch import Scratch
 from ordscale.session import materialize
 
 SHINGLE_WORDS = 5
@@ -128,10 +129,10 @@ def _statistics(docs: DataFrame) -> DataFrame:
 def _index(docs: DataFrame, frequent: np.ndarray, counts: np.ndarray, percent: int) -> DataFrame:
     """Rows (key, id, size, most, hot).
 
-    ``most`` bounds what two documents can have in common if they meet at this
-    key only.  Keys of frequent shingles (``hot``) exist only for documents whose
-    rare shingles are all keys too, so without one of those in common just the
-    frequent ones can be shared.
+    ``most`` bounds what two documents can have in common if this key is the
+    first that they share: the shingles from here on in the common order.  Keys
+    of frequent shingles (``hot``) exist only for documents whose rare shingles
+    are all keys too, so beyond those just the frequent ones can be shared.
     """
     shared = docs.sparkSession.sparkContext.broadcast((frequent, counts))
 
@@ -146,7 +147,9 @@ def _index(docs: DataFrame, frequent: np.ndarray, counts: np.ndarray, percent: i
             "key": np.concatenate(found).view(np.int64),
             "id": np.repeat(np.repeat(ids, 2), sizes).astype(np.int64),
             "size": np.repeat(np.repeat(n, 2), sizes).astype(np.int32),
-            "most": np.repeat(np.stack([n, frequent], axis=1).ravel(), sizes).astype(np.int32),
+            "most": np.concatenate(
+                [x for i, r in enumerate(rare) for x in (n[i] - np.arange(len(r)), np.full(len(hot[i]), frequent[i]))]
+            ).astype(np.int32),
             "hot": np.repeat(np.tile([False, True], len(sets)), sizes),
         }
 
@@ -179,8 +182,9 @@ def similar_documents(
     returned unlinked, and rows that share an id are linked through it.
     """
     spark = documents.sparkSession
+    scratch = Scratch(spark)
     docs = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    stats = materialize(_statistics(docs), spark, "shingles")
+    stats = scratch.table(_statistics(docs), "shingles")
     often = (
         stats.where("key is not null").groupBy("key").agg(F.sum("n").alias("n"))
         .orderBy(F.desc("n"), "key").limit(FREQUENT_SHINGLES).toPandas()
@@ -191,12 +195,11 @@ def similar_documents(
     # Keys of frequent shingles are spread, since one may stand for very many rows.
     spread = F.when(F.col("hot"), F.pmod("id", F.lit(_SPLITS))).otherwise(0)
     group = Window.partitionBy("key", "spread")
-    shared = materialize(
+    shared = scratch.table(
         index.withColumn("spread", spread)
         .withColumn("others", F.count("*").over(group))
         .where("hot or others > 1")
         .select("key", "id", "size", "most"),
-        spark,
         "index",
     )
 
@@ -211,16 +214,16 @@ def similar_documents(
         .select(F.col("id").alias("a"), F.col("first.id").alias("b"))
         .distinct()
     )
-    stars = materialize(stars, spark, "pairs")
-    texts = materialize(docs.join(shared.select("id").distinct(), "id"), spark, "texts")
-    links = materialize(_verified(stars, texts, percent), spark, "links")
+    stars = scratch.table(stars, "pairs")
+    texts = scratch.table(docs.join(shared.select("id").distinct(), "id"), "texts")
+    links = scratch.table(_verified(stars, texts, percent), "links")
     known = connected_components(links)
 
     placed = shared.join(known.withColumnRenamed("node", "id"), "id", "left").select(
         "key", "id", "size", "most", F.coalesce("component", "id").alias("component")
     )
     mixed = placed.groupBy("key").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).where("_a <> _b")
-    open_ = materialize(placed.join(mixed.select("key"), "key", "left_semi"), spark, "open")
+    open_ = scratch.table(placed.join(mixed.select("key"), "key", "left_semi"), "open")
     x, y = (open_.select("key", *(F.col(c).alias(f"{c}_{k}") for c in ("id", "size", "most", "component"))) for k in "ab")
     near = may_link("size_a", "most_a", "size_b", "most_b")
     rest = (
@@ -230,13 +233,16 @@ def similar_documents(
         .distinct()
         .join(stars, ["a", "b"], "left_anti")
     )
-    more = materialize(_verified(rest, texts, percent), spark, "links")
+    more = scratch.table(_verified(rest, texts, percent), "links")
     if not more.isEmpty():
         known = connected_components(links.union(more))
     sizes = stats.where("key is null").select("id", F.col("n").alias("n_shingles"))
-    return sizes.join(known.withColumnRenamed("node", "id"), "id", "left").select(
+    out = sizes.join(known.withColumnRenamed("node", "id"), "id", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id")
     )
+    out = materialize(out, spark, "similar")
+    scratch.remove()
+    return out
 
 
 def drop_similar(documents: DataFrame, percent: int = PERCENT) -> DataFrame:

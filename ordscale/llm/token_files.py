@@ -131,18 +131,30 @@ class _LibraryEncoder:
         found = self.library.encode_batch_fast(pieces, add_special_tokens=False)
         return {p: np.array(e.ids, dtype="<u4").tobytes() for p, e in zip(pieces, found)}
 
+    def _ask_words(self, words: list[str], together: int = 2000) -> dict[str, bytes]:
+        """The same for pieces of letters only; many go in one call, and the library tells them apart."""
+        out = {}
+        for k in range(0, len(words), together):
+            part = words[k : k + together]
+            found = self.library.encode(" ".join(part), add_special_tokens=False)
+            ids = np.array(found.ids, dtype="<u4").tobytes()
+            at = (4 * np.searchsorted(found.word_ids, np.arange(len(part) + 1))).tolist()
+            out.update(zip(part, [ids[a:b] for a, b in zip(at, at[1:])]))
+        return out
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known = {"": b""}
         known = self.known
-        new = {p for ps in split for p in ps if p not in known}
-        # A letter and a closing mark never share a token: ask for the word without it.
-        closed = {p: p[:-1] for p in new if p[-1] in ".," and p[:-1].isascii() and p[:-1].isalpha()}
-        asked = {p for p in new if p not in closed} | {p for p in closed.values() if p not in known} | {".", ","}
-        known |= self._ask(list(asked))
-        known |= {p: known[word] + known[p[-1]] for p, word in closed.items()}
-        out = [b"".join([known[p] for p in ps]) for ps in split]
+        new = set().union(*split) - known.keys()
+        # Letters and a closing mark never share a token, and case doesn't matter: ask for the bare word.
+        bare = {p: p[:-1] if p[-1] in ".," else p for p in new}
+        bare = {p: word.lower() if word.isascii() else word for p, word in bare.items() if word.isalpha()}
+        known |= self._ask_words([word for word in set(bare.values()) if word not in known])
+        known |= self._ask([p for p in new if p not in bare] + [".", ","])
+        known |= {p: known[word] + known[p[-1]] if p[-1] in ".," else known[word] for p, word in bare.items()}
+        out = [b"".join(map(known.__getitem__, ps)) for ps in split]
         for p in [p for p in new if len(p) > 64]:
             del known[p]
         return out

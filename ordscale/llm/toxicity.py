@@ -39,12 +39,12 @@ IDENTITY_TERMS = (
 
 
 def _features(words: arrays.Words) -> np.ndarray:
-    """One row per word: hashes of the word and of its beginnings."""
+    """One row per word: 32-bit hashes of the word and of its beginnings."""
     columns = [words.hashes(lower=True)]
     for k, size in enumerate(_BEGINNINGS, 1):
         end = np.minimum(words.end, words.start + size)
-        columns.append(arrays.Words(words.raw, words.text_at, words.start, end, words.first).hashes(lower=True) + np.uint64(k))
-    return np.stack(columns, axis=1)
+        columns.append(arrays.Words(words.raw, words.text_at, words.start, end, words.first).hashes(lower=True) + np.uint64(k << 32))
+    return np.stack([(c >> np.uint64(32)).astype(np.uint32) for c in columns], axis=1)
 
 
 def _swaps() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -68,7 +68,7 @@ class ToxicityModel:
         """Probability that each text is toxic; a feature counts once per text."""
         words, margin = arrays.find_words(texts, arrays.ALPHANUMERIC), np.full(len(texts), self.intercept)
         if len(self.features) and len(words.start):
-            shift = np.uint64(64 - _BITS)
+            shift = np.uint32(32 - _BITS)
             seen = np.zeros(1 << _BITS, dtype=bool)
             seen[(self.features >> shift).astype(np.int64)] = True
             h = _features(words)
@@ -85,7 +85,7 @@ class ToxicityModel:
 def _design(rows: list[np.ndarray], features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(row, feature) of every chosen feature that occurs."""
     row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    flat = np.concatenate(rows) if rows else np.zeros(0, np.uint64)
+    flat = np.concatenate(rows) if rows else np.zeros(0, np.uint32)
     at = np.minimum(np.searchsorted(features, flat), len(features) - 1)
     real = features[at] == flat
     return row[real], at[real]
@@ -101,19 +101,24 @@ def fit(
     """
     toxic = y.sum()
     share = min(max((toxic + 0.5) / (len(y) + 1), 1e-3), 1 - 1e-3)
-    flat_model = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(np.log(share / (1 - share))))
+    flat_model = ToxicityModel(np.zeros(0, np.uint32), np.zeros(0), float(np.log(share / (1 - share))))
     if toxic in (0, len(y)):
         return flat_model
-    label = np.repeat(y > 0, [len(r) for r in rows])
-    features, which = np.unique(np.concatenate(rows), return_inverse=True)
-    bad, good = (np.bincount(which[side], minlength=len(features)) for side in (label, ~label))
+    sides = [[r for r, t in zip(rows, y) if (t > 0) == side] for side in (True, False)]
+    features, bad = np.unique(np.concatenate(sides[0]), return_counts=True)
+    features, bad = features[bad >= 3], bad[bad >= 3]
+    if not len(features):
+        return flat_model
+    good = np.zeros(len(features), dtype=np.int64)
+    for k in range(0, len(sides[1]), 1000):
+        good += np.bincount(_design(sides[1][k : k + 1000], features)[1], minlength=len(features))
     least = (bad - 1.5 * np.sqrt(bad)) / toxic
-    chosen = (bad >= 3) & (least > 3 * (good + 1.0) / (len(y) - toxic))
-    features = features[chosen]
+    features = features[least > 3 * (good + 1.0) / (len(y) - toxic)]
     if not len(features):
         return flat_model
 
-    row, at = _design(rows, features)
+    parts = [(k, _design(rows[k : k + 1000], features)) for k in range(0, len(rows), 1000)]
+    row, at = np.concatenate([k + r for k, (r, _) in parts]), np.concatenate([a for _, (_, a) in parts])
     changed = [i for i, (a, b) in enumerate(zip(rows, swapped)) if a is not b]
     before, after = (_design([side[i] for i in changed], features) for side in (rows, swapped))
     w, b, n, size = np.zeros(len(features)), flat_model.intercept, len(y), len(features)
@@ -171,11 +176,12 @@ def fit_toxicity(
         documents.select("doc_id", "text")
         .join(F.broadcast(sample[0].union(sample[1])), "doc_id")
         .mapInArrow(run, "toxic int, features binary, swapped binary")
-        .toPandas()
+        .toArrow()
+        .to_pydict()
     )
-    features = [np.frombuffer(x, np.uint64) for x in rows["features"]]
-    swapped = [a if b is None else np.frombuffer(b, np.uint64) for a, b in zip(features, rows["swapped"])]
-    return fit(features, swapped, rows["toxic"].to_numpy(dtype=float))
+    features = [np.frombuffer(x, np.uint32) for x in rows["features"]]
+    swapped = [a if b is None else np.frombuffer(b, np.uint32) for a, b in zip(features, rows["swapped"])]
+    return fit(features, swapped, np.array(rows["toxic"], dtype=float))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
