@@ -20,17 +20,22 @@ def parse_collected_at(c: Column | str) -> Column:
 
     Each layout is guarded by an exact pattern, and ``try_to_timestamp`` turns
     impossible dates into NULL instead of failing under ANSI mode.  Times are
-    read in the session time zone, which jobs pin to UTC.
+    read as UTC, whatever time zone the session has.
     """
     x = F.col(c) if isinstance(c, str) else c
     out = None
     for pattern, layout in _LAYOUTS:
-        parsed = F.try_to_timestamp(x, F.lit(layout))
+        parsed = F.try_to_timestamp(F.concat(x, F.lit(" +0000")), F.lit(f"{layout} xx"))
         out = F.when(x.rlike(pattern), parsed) if out is None else out.when(x.rlike(pattern), parsed)
     return out
 
 
+def utc_date(ts: Column | str) -> Column:
+    """The day of a timestamp in UTC, whatever time zone the session has."""
+    days = F.floor(F.unix_seconds(ts) / 86_400).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
 def month_start(ts: Column | str) -> Column:
-    """First day of the month of a timestamp, as a date."""
-    x = F.col(ts) if isinstance(ts, str) else ts
-    return F.trunc(F.to_date(x), "month")
+    """First day of the month of a timestamp in UTC, as a date."""
+    return F.trunc(utc_date(ts), "month")

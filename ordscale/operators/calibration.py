@@ -263,8 +263,8 @@ def fit_thresholds(
     if bad:
         raise ValueError("labels must lie on the scale to fit thresholds")
     ordered = (
-        prepared.repartitionByRange(nparts, "g", "score", "post_id")
-        .sortWithinPartitions("g", "score", "post_id")
+        prepared.repartitionByRange(nparts, "g", "score", "post_id", "label")
+        .sortWithinPartitions("g", "score", "post_id", "label")
         .withColumn("part", F.spark_partition_id())
         .persist()
     )
@@ -276,7 +276,7 @@ def fit_thresholds(
         entries: dict = {}
         plans: dict = {}
         for g, segs in by_group.items():
-            segs.sort(key=lambda r: (r["first_score"], r["first_id"]))
+            segs.sort(key=lambda r: r["part"])
             vec = np.full(k1, NEG)
             vec[0] = 0.0
             for r in segs:

@@ -34,19 +34,9 @@ STEP_NAMES = [
 ]
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin a batch input that arrives in fewer partitions than the
-    cluster has cores (a single small file, say), so the per-row text work
-    runs in parallel.  Large inputs already have many splits and pass as is."""
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def annotate_posts(raw: DataFrame, scale: Scale = DEFAULT_SCALE, aliases: dict[str, int] | None = None) -> DataFrame:
     """Add ``label_clean`` (0..K-1 or NULL) and ``text_clean`` to raw posts."""
-    return spread_small_input(raw).withColumn("label_clean", canonical_label("label", scale, aliases)).withColumn(
+    return raw.withColumn("label_clean", canonical_label("label", scale, aliases)).withColumn(
         "text_clean", normalize_text("text")
     )
 
@@ -102,7 +92,7 @@ def corpus_from_verdicts(verdicts: DataFrame) -> DataFrame:
     return verdicts.filter((F.col("usable_rows") > 0) & (F.col("min_label") == F.col("max_label"))).select(
         F.col("keep.post_id").alias("post_id"),
         F.col("text_clean").alias("text"),
-        F.col("keep.label").cast("int").alias("label"),
+        F.col("min_label").cast("int").alias("label"),
         F.col("keep.source").alias("source"),
         F.col("keep.collected_at").alias("collected_at"),
     )

@@ -55,13 +55,16 @@ def terms(text: Column | str, ngrams: tuple[int, int] = (1, 2)) -> Column:
 
 def term_counts(corpus: DataFrame, id_col: str = "post_id", text_col: str = "text",
                 ngrams: tuple[int, int] = (1, 2)) -> DataFrame:
-    """(post_id, term, tf) for every distinct term of every post.
+    """(post_id, text_hash, term, tf) for every distinct term of every post.
 
+    Two texts may share a post id, so a post is known by its id and text.
     The corpus is hash-partitioned by post id first, so counting per post and
     later per-post windows need no further shuffle of the (larger) term rows.
     """
-    exploded = corpus.repartition(id_col).select(id_col, F.explode(terms(text_col, ngrams)).alias("term"))
-    return exploded.groupBy(id_col, "term").agg(F.count(F.lit(1)).cast("int").alias("tf"))
+    exploded = corpus.repartition(id_col).select(
+        id_col, F.xxhash64(text_col).alias("text_hash"), F.explode(terms(text_col, ngrams)).alias("term")
+    )
+    return exploded.groupBy(id_col, "text_hash", "term").agg(F.count(F.lit(1)).cast("int").alias("tf"))
 
 
 def fit_vocabulary(counts: DataFrame, n_docs: int, min_df: int = 3, max_df: float = 0.95,
@@ -86,7 +89,7 @@ def tfidf_long(counts: DataFrame, vocab: DataFrame, id_col: str = "post_id") ->
     j = counts.join(F.broadcast(vocab.select("term", "idf")), "term")
     raw = (F.lit(1.0) + F.log(F.col("tf").cast("double"))) * F.col("idf")
     w = j.withColumn("raw", raw)
-    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(id_col)))
+    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(id_col, "text_hash")))
     return w.select(id_col, "term", (F.col("raw") / norm).alias("weight"))
 
 
@@ -147,10 +150,9 @@ def tfidf_vectors(df: DataFrame, vocab: Vocabulary, text_col: str = "text", out_
     return counted.withColumn(out_col, reweight(F.col("_tf"), sign)).drop("_terms", "_tf")
 
 
-def top_terms_per_class(counts: DataFrame, corpus: DataFrame, top: int = 10, id_col: str = "post_id") -> DataFrame:
+def top_terms_per_class(corpus: DataFrame, top: int = 10, text_col: str = "text") -> DataFrame:
     """Per label the ``top`` unigrams contained in most of its posts."""
-    uni = counts.filter(~F.col("term").contains(" "))
-    labelled = uni.join(corpus.select(id_col, "label"), id_col)
+    labelled = corpus.select("label", F.explode(F.array_distinct(tokens(text_col))).alias("term"))
     per = labelled.groupBy("label", "term").agg(F.count(F.lit(1)).alias("posts"))
     class_posts = corpus.groupBy("label").agg(F.count(F.lit(1)).alias("class_posts"))
     w = Window.partitionBy("label").orderBy(F.desc("posts"), F.asc("term"))

@@ -215,8 +215,13 @@ def margins_udf(coefs: np.ndarray, size: int):
     return margins
 
 
-def immediate_threshold_rows(df: DataFrame, k: int, features: str = "features", label: str = "label") -> DataFrame:
-    """Expand rows to (cut, target) pairs with the cut's column set to -1000."""
+def immediate_threshold_rows(df: DataFrame, k: int, features: str = "features", label: str = "label",
+                             columns: list[int] | None = None) -> DataFrame:
+    """Expand rows to (cut, target) pairs with the cut's column set to -1000.
+
+    ``columns`` gives each cut's column; cuts with the same one get one value.
+    """
+    column = np.array(columns or range(k - 1))
     y = F.col(label)
     cuts = F.filter(
         F.array(
@@ -232,7 +237,7 @@ def immediate_threshold_rows(df: DataFrame, k: int, features: str = "features",
         ok, owner, idx, val = vectors.flatten(v)
         size = int(v["size"].dropna().iloc[0]) if v["size"].notna().any() else 0
         counts = np.bincount(owner, minlength=len(v))
-        cuts = cut.to_numpy(dtype=np.int64)
+        cuts = column[cut.to_numpy(dtype=np.int64)]
         idx, val, counts = vectors.append_last(idx, val, counts, size + cuts, np.full(len(v), -CUT_SCALE))
         return vectors.sparse_frame(size + k - 1, idx, val, counts)
 
@@ -241,8 +246,23 @@ def immediate_threshold_rows(df: DataFrame, k: int, features: str = "features",
 
 def fit_immediate_threshold(df: DataFrame, size: int, k: int, alpha: float = 1.0, features: str = "features",
                             label: str = "label", max_iter: int = 2000, tol: float = 1e-9):
-    """(w, cuts) of the immediate-threshold ordinal logistic model."""
-    rows = immediate_threshold_rows(df, k, features, label)
+    """(w, cuts) of the immediate-threshold ordinal logistic model.
+
+    Cuts must not decrease.  Where neighbours cross, as beside a label that no row
+    has, they are merged into one and the model is fitted again.
+    """
+    columns = list(range(k - 1))
+    while True:
+        w, cuts = _fit_cuts(df, size, k, columns, alpha, features, label, max_iter, tol)
+        crossed = np.flatnonzero(np.diff(cuts) < 0)
+        if not len(crossed):
+            return w, cuts
+        for i in crossed:
+            columns = [columns[i] if c == columns[i + 1] else c for c in columns]
+
+
+def _fit_cuts(df, size, k, columns, alpha, features, label, max_iter, tol):
+    rows = immediate_threshold_rows(df, k, features, label, columns)
     n_rows = rows.count()
     lr = LogisticRegression(
         featuresCol="_xa",
@@ -256,9 +276,7 @@ def fit_immediate_threshold(df: DataFrame, size: int, k: int, alpha: float = 1.0
         family="binomial",
     )
     coef = lr.fit(rows).coefficients.toArray()
-    w = coef[:size]
-    cuts = coef[size:] * CUT_SCALE
-    return w, np.sort(cuts) if np.any(np.diff(cuts) < 0) else cuts
+    return coef[:size], coef[size:][columns] * CUT_SCALE
 
 
 def sparse_dot_udf(w: np.ndarray, b: float = 0.0):

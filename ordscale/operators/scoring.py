@@ -28,7 +28,6 @@ from ordscale.scale import DEFAULT_SCALE, Scale
 
 CUMULATIVE = "cumulative"
 CLIPPED_MODELS = ("ridge_emb", "ridge_tfidf")
-MAX_MODELS = 256
 
 
 def predicted_label(cumulative_model: str = CUMULATIVE, scale: Scale = DEFAULT_SCALE):
@@ -55,11 +54,8 @@ def rated(scores: DataFrame, corpus: DataFrame, cumulative_model: str = CUMULATI
 
 
 def model_list(scores: DataFrame) -> list[str]:
-    """Distinct model names, checked to be few enough to enumerate."""
-    names = [r[0] for r in scores.select("model").distinct().limit(MAX_MODELS + 1).collect()]
-    if len(names) > MAX_MODELS:
-        raise ValueError(f"more than {MAX_MODELS} models")
-    return sorted(n for n in names if n is not None)
+    """Distinct model names in order, for outputs that have one table per model."""
+    return sorted(r[0] for r in scores.select("model").distinct().collect() if r[0] is not None)
 
 
 def score_distribution(scores: DataFrame, cumulative_model: str = CUMULATIVE, scale: Scale = DEFAULT_SCALE) -> DataFrame:
@@ -86,44 +82,27 @@ def approx_score_quantiles(scores: DataFrame, accuracy: int = 10_000, scale: Sca
     )
 
 
-def model_agreement(scores: DataFrame, models: list[str], cumulative_model: str = CUMULATIVE) -> DataFrame:
+def model_agreement(scores: DataFrame, cumulative_model: str = CUMULATIVE) -> DataFrame:
     """Agreement of every model pair on the posts both labelled.
 
-    Labels are pivoted to one row per post (one shuffle on post_id), then one
-    aggregate accumulates every pair's counts; no pair rows are materialised.
+    Each post's labels are gathered (one per model) and paired on the spot; the
+    pair counts combine map-side, so any number of models fits one plan.
     """
-    labels = scores.select("post_id", "model", predicted_label(cumulative_model).alias("lab"))
-    wide = labels.groupBy("post_id").pivot("model", models).agg(F.first("lab"))
-    pairs = [(a, b) for i, a in enumerate(models) for b in models[i + 1 :]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        both = F.col(f"`{a}`").isNotNull() & F.col(f"`{b}`").isNotNull()
-        diff = F.col(f"`{b}`") - F.col(f"`{a}`")
-        aggs += [
-            F.sum(F.when(both, 1).otherwise(0)).cast("bigint").alias(f"n{i}"),
-            F.sum(F.when(both & (diff == 0), 1).otherwise(0)).cast("bigint").alias(f"e{i}"),
-            F.sum(F.when(both & (F.abs(diff) <= 1), 1).otherwise(0)).cast("bigint").alias(f"w{i}"),
-            F.sum(F.when(both, diff)).cast("double").alias(f"d{i}"),
-        ]
-    if not pairs:
-        return scores.sparkSession.createDataFrame(
-            [], "model_a string, model_b string, posts bigint, agree bigint, within_one bigint, mean_diff double"
+    labels = scores.select("post_id", "model", predicted_label(cumulative_model).alias("label")).dropna()
+    posts = labels.groupBy("post_id").agg(F.collect_list(F.struct("model", "label")).alias("all"))
+    first = posts.select("all", F.explode("all").alias("a"))
+    later = F.filter("all", lambda x: x["model"] > F.col("a.model"))
+    diff = F.col("b.label") - F.col("a.label")
+    return (
+        first.select("a", F.explode(later).alias("b"))
+        .groupBy(F.col("a.model").alias("model_a"), F.col("b.model").alias("model_b"))
+        .agg(
+            F.count(F.lit(1)).alias("posts"),
+            F.count(F.when(diff == 0, 1)).alias("agree"),
+            F.count(F.when(F.abs(diff) <= 1, 1)).alias("within_one"),
+            F.avg(diff).alias("mean_diff"),
         )
-    agg = wide.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(a).alias("model_a"),
-                F.lit(b).alias("model_b"),
-                F.col(f"n{i}").alias("posts"),
-                F.col(f"e{i}").alias("agree"),
-                F.col(f"w{i}").alias("within_one"),
-                (F.col(f"d{i}") / F.col(f"n{i}")).alias("mean_diff"),
-            )
-            for i, (a, b) in enumerate(pairs)
-        ]
     )
-    return agg.select(F.inline(rows))
 
 
 def error_pairs(cells: DataFrame, top: int = 5) -> DataFrame:

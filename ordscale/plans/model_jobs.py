@@ -74,7 +74,7 @@ FROM corpus CROSS JOIN range(4) AS c(t)
 
 
 def term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.term_counts(corpus(spark, tables_dir))
+    return features.term_counts(corpus(spark, tables_dir)).drop("text_hash")
 
 
 def _vocab(spark, tables_dir, min_df=3, max_terms=30_000):
@@ -101,8 +101,8 @@ def tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_terms_per_class(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = corpus(spark, tables_dir)
-    return features.top_terms_per_class(features.term_counts(c, ngrams=(1, 1)), c)
+    c = materialize(corpus(spark, tables_dir).select("text", "label"), spark, "corpus")
+    return features.top_terms_per_class(c)
 
 
 # --- embeddings ---------------------------------------------------------------

@@ -153,7 +153,7 @@ def model_comparison(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def model_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = read_scores(spark, tables_dir)
-    return scoring.model_agreement(s, scoring.model_list(s))
+    return scoring.model_agreement(s)
 
 
 def write_metric_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -231,9 +231,7 @@ def approx_thresholds(spark: SparkSession, tables_dir: str, bins: int = 2000) ->
         F.max("score").alias("hi"),
     )
     edges_df = edges_df.select("model", F.array_sort(F.array_distinct("edges")).alias("edges"), "lo", "hi")
-    info = {r["model"]: (r["edges"], r["lo"], r["hi"]) for r in edges_df.limit(scoring.MAX_MODELS + 1).collect()}
-    if len(info) > scoring.MAX_MODELS:
-        raise ValueError("too many models for one threshold summary")
+    info = {r["model"]: (r["edges"], r["lo"], r["hi"]) for r in edges_df.collect()}
     binned = rows.withColumn("bin", scoring.bin_by_edges({m: v[0] for m, v in info.items()}))
     counts = binned.groupBy("model", "bin", "label").agg(F.count(F.lit(1)).alias("n")).collect()
     table = {}
@@ -286,7 +284,7 @@ def validate_predictions(preds: DataFrame, posts: DataFrame, name_col: str = "su
     j = preds.join(ev, "row_pos", "left")
     agg = j.groupBy(name_col).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum(F.when(F.col("post_id") == F.col("expected_id"), 1).otherwise(0)).alias("matched"),
+        F.count_distinct(F.when(F.col("post_id") == F.col("expected_id"), F.col("row_pos"))).alias("matched"),
         F.sum(F.when(F.col("known").isNull(), 1).otherwise(0)).alias("unknown"),
         F.sum(F.when(F.col("label").isNull(), 1).otherwise(0)).alias("nulls"),
         F.sum(F.when(F.col("label").isNotNull() & ((F.col("label") < 0) | (F.col("label") >= k)), 1).otherwise(0))
@@ -443,12 +441,12 @@ FROM c
 VALIDATE_SUBMISSIONS_SQL = """
 WITH n AS (SELECT count(*) AS n FROM eval_posts),
 j AS (
-  SELECT s.submission, s.post_id, s.label, e.post_id AS expected_id, e.row_pos IS NOT NULL AS known
+  SELECT s.submission, s.row_pos, s.post_id, s.label, e.post_id AS expected_id, e.row_pos IS NOT NULL AS known
   FROM submissions s LEFT JOIN eval_posts e ON s.row_pos = e.row_pos
 ),
 a AS (
   SELECT submission, count(*) AS rows,
-    sum(CASE WHEN post_id = expected_id THEN 1 ELSE 0 END) AS matched,
+    count(DISTINCT CASE WHEN post_id = expected_id THEN row_pos END) AS matched,
     sum(CASE WHEN NOT known THEN 1 ELSE 0 END) AS unknown,
     sum(CASE WHEN label IS NULL THEN 1 ELSE 0 END) AS nulls,
     sum(CASE WHEN label IS NOT NULL AND (label < 0 OR label > 4) THEN 1 ELSE 0 END) AS off_scale

@@ -7,7 +7,6 @@ execution runs with tiny partition targets so skewed partitions get split.
 
 import pytest
 
-import reference as ref
 from ordscale.operators import cleaning, profiling
 
 SCHEMA = "post_id bigint, text string, label string, source string, collected_at string"
@@ -48,23 +47,25 @@ def skew_conf(spark):
 @pytest.mark.parametrize("hot_labels", [["3"], ["3", "4"]], ids=["consistent", "conflicting"])
 def test_hot_text(spark, skew_conf, hot_labels):
     rows = _rows(hot_labels)
-    raw = spark.createDataFrame(rows, SCHEMA).repartition(8)
-    ann = cleaning.annotate_posts(raw)
+    ann = cleaning.annotate_posts(spark.createDataFrame(rows, SCHEMA).repartition(8))
     v = cleaning.text_verdicts(ann)
     got = {r["text"]: (r["post_id"], r["label"]) for r in cleaning.corpus_from_verdicts(v).collect()}
-    assert got == ref.corpus(rows)
+    # "post n" comes from row n and, for n < 150, from row n + 450 too, whose label differs by 2 in the
+    # cycle of eight; rows 6 and 7 of a cycle have no label, and every seventh row is blank.
+    cycle = [0, 1, 2, 3, 4, 3, None, None]
+    found = {}
+    for i in range(600):
+        if i % 7 and cycle[i % 8] is not None:
+            found.setdefault(f"post {i % 450}", []).append((i // 2, cycle[i % 8]))
+    expect = {t: min(x) for t, x in found.items() if len({label for _, label in x}) == 1}
+    if len(hot_labels) == 1:
+        expect["so good & viral URL"] = (10_000 - 299, 3)
+    assert got == expect
 
     conflicts = cleaning.conflicting_texts(v)
-    usable = cleaning.usable_rows(ann).count()
     examples = cleaning.conflict_examples(ann, conflicts).count()
-    kept = cleaning.drop_conflicts(ann, conflicts).count()
-    assert kept + examples == usable
-    hot = "so good & viral URL"
-    hot_rows = sum(1 for r in rows if ref.text(r[1]) == hot and ref.label(r[2]) is not None)
-    assert examples == (hot_rows if len(hot_labels) > 1 else 0) + sum(
-        1 for r in rows if ref.text(r[1]) != hot and ref.label(r[2]) is not None and ref.text(r[1])
-        and len({ref.label(x[2]) for x in rows if ref.text(x[1]) == ref.text(r[1]) and ref.label(x[2]) is not None}) > 1
-    )
+    assert examples == sum(len(x) for t, x in found.items() if t not in expect) + 300 * (len(hot_labels) - 1)
+    assert cleaning.drop_conflicts(ann, conflicts).count() + examples == cleaning.usable_rows(ann).count()
 
     noise = profiling.label_noise_by_source(ann).collect()
     assert sum(r["rows"] for r in noise) == len(rows)
