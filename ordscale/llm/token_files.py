@@ -137,6 +137,9 @@ class _LibraryEncoder:
         for k in range(0, len(words), together):
             part = words[k : k + together]
             found = self.library.encode(" ".join(part), add_special_tokens=False)
+            if found.word_ids[-1] != len(part) - 1:  # lower case has given a letter a mark that stands apart
+                out |= self._ask(part)
+                continue
             ids = np.array(found.ids, dtype="<u4").tobytes()
             at = (4 * np.searchsorted(found.word_ids, np.arange(len(part) + 1))).tolist()
             out.update(zip(part, [ids[a:b] for a, b in zip(at, at[1:])]))
