@@ -33,6 +33,7 @@ FREQUENT_IN_SLICE = 3
 FREQUENT_SHINGLES = 1 << 18
 _PAIRED_FROM = 16
 _SPLITS = 64
+_MARKS = 1024
 
 
 def shingle_sets(texts: pa.Array, words_each: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -156,10 +157,47 @@ def _index(docs: DataFrame, frequent: np.ndarray, counts: np.ndarray, percent: i
     return arrays.map_slices(docs, work, "key long, id long, size int, most int, hot boolean")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose shingle sets are similar enough."""
+def _with_marks(docs: DataFrame) -> DataFrame:
+    """Add ``n`` and ``marks``, the number of a text's shingles in each of ``_MARKS`` hash buckets."""
 
-    def run(batches):
+    def work(part: pa.RecordBatch) -> dict:
+        sets = shingle_sets(part.column("text"))
+        marks = [np.bincount((s % np.uint64(_MARKS)).astype(np.int64), minlength=_MARKS) for s in sets]
+        return {
+            "id": part.column("id"),
+            "text": part.column("text"),
+            "n": np.array([len(s) for s in sets], dtype=np.int64),
+            "marks": pa.array([np.minimum(m, 255).astype(np.uint8).tobytes() for m in marks], pa.binary()),
+        }
+
+    return arrays.map_slices(docs, work, "id long, text string, n long, marks binary")
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """The pairs (a, b) whose shingle sets are similar enough.
+
+    Texts can't have more in common than the smaller count of each bucket adds
+    up to.  That rules out most pairs before any text is moved.
+    """
+
+    def beside(rows: DataFrame, *columns: str) -> DataFrame:
+        for k in "ba":
+            side = texts.select(F.col("id").alias(k), *(F.col(c).alias(f"{c}_{k}") for c in columns))
+            rows = rows.join(side, k)
+        return rows
+
+    def may(batches):
+        for batch in batches:
+            x, y = (
+                np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, _MARKS)
+                for c in ("marks_a", "marks_b")
+            )
+            n = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+            common = np.minimum(x, y).sum(axis=1, dtype=np.int64)
+            full = (x == 255).any(axis=1) & (y == 255).any(axis=1)
+            yield batch.select(["a", "b"]).filter(pa.array(full | (100 * common >= percent * (n - common))))
+
+    def same(batches):
         for batch in batches:
             for part in arrays.slices(batch, "text_b"):
                 both = zip(shingle_sets(part.column("text_a")), shingle_sets(part.column("text_b")))
@@ -167,8 +205,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                 keep = pa.array([100 * c >= percent * (n - c) for c, n in common])
                 yield part.select(["a", "b"]).filter(keep)
 
-    side = {k: texts.select(F.col("id").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab"}
-    return pairs.join(side["b"], "b").join(side["a"], "a").mapInArrow(run, "a long, b long")
+    likely = scratch.table(beside(pairs, "n", "marks").mapInArrow(may, "a long, b long"), "likely")
+    return scratch.table(beside(likely, "text").mapInArrow(same, "a long, b long"), "links")
 
 
 def similar_documents(
@@ -215,8 +253,8 @@ def similar_documents(
         .distinct()
     )
     stars = scratch.table(stars, "pairs")
-    texts = scratch.table(docs.join(shared.select("id").distinct(), "id"), "texts")
-    links = scratch.table(_verified(stars, texts, percent), "links")
+    texts = scratch.table(_with_marks(docs.join(shared.select("id").distinct(), "id")), "texts")
+    links = _verified(stars, texts, percent, scratch)
     known = connected_components(links)
 
     placed = shared.join(known.withColumnRenamed("node", "id"), "id", "left").select(
@@ -233,7 +271,7 @@ def similar_documents(
         .distinct()
         .join(stars, ["a", "b"], "left_anti")
     )
-    more = scratch.table(_verified(rest, texts, percent), "links")
+    more = _verified(rest, texts, percent, scratch)
     if not more.isEmpty():
         known = connected_components(links.union(more))
     sizes = stats.where("key is null").select("id", F.col("n").alias("n_shingles"))
