@@ -6,7 +6,8 @@ key of its own.  Where a document's rare shingles don't suffice, its prefix goes
 on into the frequent ones; these are dealt into classes, and pairs of the same
 class become the keys, which far fewer documents share by chance.
 
-Groups of near copies can be huge, so no group is expanded into pairs.  Members
+Documents with equal shingle sets are linked at once, and one stands for all in
+what follows.  Groups of near copies can be huge too, so none is expanded into pairs.  Members
 are compared with one document of their group first, and components are built
 from the links found.  Only then are the pairs compared that still lie in
 different components.
@@ -15,6 +16,7 @@ different components.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,7 @@ FREQUENT_SHINGLES = 1 << 18
 _PAIRED_FROM = 16
 _SPLITS = 64
 _MARKS = 1024
+_EARLIER_KEYS = 6
 
 
 def shingle_sets(texts: pa.Array, words_each: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -109,7 +112,7 @@ class Signatures:
 
 
 def _statistics(docs: DataFrame) -> DataFrame:
-    """Set sizes (id, n) of all documents, and shingles found in several texts of a slice (key, n)."""
+    """Sizes and digests of all shingle sets (id, n, digest), and shingles of several texts of a slice (key, n)."""
 
     def work(part: pa.RecordBatch) -> dict:
         sets = shingle_sets(part.column("text"))
@@ -122,9 +125,25 @@ def _statistics(docs: DataFrame) -> DataFrame:
             "id": pa.concat_arrays([ids, pa.nulls(len(key), ids.type)]),
             "key": pa.concat_arrays([pa.nulls(len(ids), pa.int64()), pa.array(key)]),
             "n": np.concatenate([np.array([len(s) for s in sets], dtype=np.int64), count[often]]),
+            "digest": pa.array([blake2b(s, digest_size=16).digest() for s in sets] + [None] * len(key), pa.binary()),
         }
 
-    return arrays.map_slices(docs, work, "id long, key long, n long")
+    return arrays.map_slices(docs, work, "id long, key long, n long, digest binary")
+
+
+def _copies(stats: DataFrame) -> DataFrame:
+    """Documents (id) whose set another one with a smaller id, ``original``, has too.
+
+    Ids that stand for several rows are left out, since their texts may differ.
+    """
+    single = (
+        stats.where("id is not null and n > 0")
+        .groupBy("id").agg(F.count("*").alias("rows"), F.min("digest").alias("digest")).where("rows = 1")
+    )
+    originals = (
+        single.groupBy("digest").agg(F.min("id").alias("original"), F.count("*").alias("copies")).where("copies > 1")
+    )
+    return single.join(originals, "digest").where("id <> original").select("id", "original")
 
 
 def _index(docs: DataFrame, frequent: np.ndarray, counts: np.ndarray, percent: int) -> DataFrame:
@@ -229,7 +248,9 @@ def similar_documents(
     )
     keys = often["key"].to_numpy(dtype=np.int64).view(np.uint64)
     order = np.argsort(keys)
-    index = _index(docs.where("id is not null"), keys[order], often["n"].to_numpy()[order], percent)
+    copies = scratch.table(_copies(stats), "copies")
+    distinct = docs.where("id is not null").join(copies, "id", "left_anti")
+    index = _index(distinct, keys[order], often["n"].to_numpy()[order], percent)
     # Keys of frequent shingles are spread, since one may stand for very many rows.
     spread = F.when(F.col("hot"), F.pmod("id", F.lit(_SPLITS))).otherwise(0)
     group = Window.partitionBy("key", "spread")
@@ -253,7 +274,7 @@ def similar_documents(
         .distinct()
     )
     stars = scratch.table(stars, "pairs")
-    texts = scratch.table(_with_marks(docs.join(shared.select("id").distinct(), "id")), "texts")
+    texts = scratch.table(_with_marks(distinct.join(shared.select("id").distinct(), "id")), "texts")
     links = _verified(stars, texts, percent, scratch)
     known = connected_components(links)
 
@@ -261,12 +282,18 @@ def similar_documents(
         "key", "id", "size", "most", F.coalesce("component", "id").alias("component")
     )
     mixed = placed.groupBy("key").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).where("_a <> _b")
-    open_ = scratch.table(placed.join(mixed.select("key"), "key", "left_semi"), "open")
-    x, y = (open_.select("key", *(F.col(c).alias(f"{c}_{k}") for c in ("id", "size", "most", "component"))) for k in "ab")
+    # A pair that also meets at a key just before this one is found there; the first common key always counts.
+    in_order = Window.partitionBy("id").orderBy(F.desc("most"), "key")
+    earlier = F.array_compact(F.array(*(F.lag("key", k).over(in_order) for k in range(1, _EARLIER_KEYS + 1))))
+    open_ = placed.join(mixed.select("key"), "key", "left_semi").withColumn("earlier", earlier)
+    open_ = scratch.table(open_, "open")
+    columns = ("id", "size", "most", "component", "earlier")
+    x, y = (open_.select("key", *(F.col(c).alias(f"{c}_{k}") for c in columns)) for k in "ab")
     near = may_link("size_a", "most_a", "size_b", "most_b")
     rest = (
         x.join(y, "key")
         .where((F.col("id_a") > F.col("id_b")) & (F.col("component_a") != F.col("component_b")) & near)
+        .where(~F.arrays_overlap("earlier_a", "earlier_b"))
         .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
         .distinct()
         .join(stars, ["a", "b"], "left_anti")
@@ -275,8 +302,10 @@ def similar_documents(
     if not more.isEmpty():
         known = connected_components(links.union(more))
     sizes = stats.where("key is null").select("id", F.col("n").alias("n_shingles"))
-    out = sizes.join(known.withColumnRenamed("node", "id"), "id", "left").select(
-        F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id")
+    node = F.coalesce("original", "id")
+    out = (
+        sizes.join(copies, "id", "left").withColumn("node", node).join(known, "node", "left")
+        .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "node").alias("component_id"))
     )
     out = materialize(out, spark, "similar")
     scratch.remove()
