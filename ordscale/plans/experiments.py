@@ -51,6 +51,7 @@ class Context:
     out: str
     fit_tol: float = 1e-6
     vocabularies: dict = field(default_factory=dict)
+    text_coefs: np.ndarray | None = None
 
     @classmethod
     def build(cls, spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> "Context":
@@ -71,9 +72,17 @@ class Context:
         by every experiment that trains on the same rows."""
         key = (tuple(names), min_df, max_terms)
         if key not in self.vocabularies:
-            self.vocabularies[key] = _vocab(self.split_rows(names), min_df, max_terms)
+            self.vocabularies[key] = fit_vocab(self.split_rows(names), min_df, max_terms)
         return self.vocabularies[key]
 
+    def with_text_labels(self, posts: DataFrame) -> DataFrame:
+        """Add ``text_label``, the rating of the baseline model.  It is fitted once per
+        run and also rates the posts that have no usable embedding."""
+        vocab = self.vocabulary(["train", "cal"])
+        if self.text_coefs is None:
+            self.text_coefs = fit_ovr(self.spark, self.split_rows(["train", "cal"]), vocab, tol=self.fit_tol)
+        return with_text_labels(posts, vocab, self.text_coefs)
+
 
 def run_concurrently(tasks: dict, max_workers: int = 4) -> dict:
     """Run independent experiments from a few driver threads.
@@ -97,23 +106,25 @@ def _metrics(labelled: DataFrame, model: str) -> DataFrame:
 # --- one-vs-rest logistic -----------------------------------------------------------
 
 
-def _vocab(train: DataFrame, min_df=3, max_terms=30_000) -> features.Vocabulary:
+def fit_vocab(train: DataFrame, min_df=3, max_terms=30_000) -> features.Vocabulary:
     counts = features.term_counts(train)
     return features.Vocabulary.from_frame(features.fit_vocabulary(counts, train.count(), min_df, 0.95, max_terms))
 
 
-def fit_ovr(ctx: Context, train: DataFrame, vocab: features.Vocabulary, c: float = 1.0) -> np.ndarray:
+def fit_ovr(
+    spark: SparkSession, train: DataFrame, vocab: features.Vocabulary, c: float = 1.0, tol: float = 1e-6
+) -> np.ndarray:
     """(K, size + 1) coefficients (last column the penalised intercept)."""
     df = train.withColumn("_sign", models.flip_sign())
     df = features.tfidf_vectors(df, vocab, out_col="features_signed", sign_col="_sign", extra=1)
-    feats = materialize(df.select("post_id", "label", "_sign", "features_signed"), ctx.spark, "ovr")
+    feats = materialize(df.select("post_id", "label", "_sign", "features_signed"), spark, "ovr")
     weights = {r["label"]: r["weight"] for r in profiling.balanced_weights(train).collect()}
     present = sorted(weights)
     problems = [
         ((F.col("label") == k), F.when(F.col("label") == k, F.lit(weights[k])).otherwise(F.lit(1.0)))
         for k in present
     ]
-    fitted = models.fit_penalized_logistic(feats, problems, c, vocab.size + 1, tol=ctx.fit_tol)
+    fitted = models.fit_penalized_logistic(feats, problems, c, vocab.size + 1, tol=tol)
     coefs = np.zeros((K, vocab.size + 1))
     coefs[:, vocab.size] = -1e9  # an absent class is never predicted
     for i, k in enumerate(present):
@@ -131,10 +142,14 @@ def argmax_label():
     return (F.array_position(m, F.array_max(m)) - 1).cast("int")
 
 
+def with_text_labels(posts: DataFrame, vocab: features.Vocabulary, coefs: np.ndarray) -> DataFrame:
+    return with_margins(posts, vocab, coefs).withColumn("text_label", argmax_label()).drop("margins")
+
+
 def ovr_probabilities(ctx: Context, rows: DataFrame, c: float = 1.0) -> DataFrame:
     train = ctx.split_rows(["train"])
     vocab = ctx.vocabulary(["train"])
-    coefs = fit_ovr(ctx, train, vocab, c)
+    coefs = fit_ovr(ctx.spark, train, vocab, c, ctx.fit_tol)
     m = with_margins(rows, vocab, coefs)
     sig = F.transform("margins", lambda x: sigmoid(x))
     total = F.aggregate(sig, F.lit(0.0), lambda a, x: a + x)
@@ -144,17 +159,13 @@ def ovr_probabilities(ctx: Context, rows: DataFrame, c: float = 1.0) -> DataFram
     )
 
 
-def run_baseline(ctx: Context, c: float = 1.0, write: bool = True) -> tuple[DataFrame, DataFrame]:
+def run_baseline(ctx: Context) -> tuple[DataFrame, DataFrame]:
     """TF-IDF + class-balanced one-vs-rest logistic on train+cal; validation metrics
     and labels for the posts to rate (returned as row_pos, post_id, label)."""
-    train = ctx.split_rows(["train", "cal"])
-    vocab = ctx.vocabulary(["train", "cal"])
-    coefs = fit_ovr(ctx, train, vocab, c)
-    val = with_margins(ctx.split_rows(["val"]), vocab, coefs)
-    m = _metrics(val.select(F.lit("argmax").alias("decoder"), F.col("label").alias("t"), argmax_label().alias("p")),
+    val = ctx.with_text_labels(ctx.split_rows(["val"]))
+    m = _metrics(val.select(F.lit("argmax").alias("decoder"), F.col("label").alias("t"), F.col("text_label").alias("p")),
                  "tfidf_logistic_baseline")
-    preds = with_margins(ctx.posts, vocab, coefs).select("row_pos", "post_id", argmax_label().alias("label"))
-    return m, preds
+    return m, ctx.with_text_labels(ctx.posts).select("row_pos", "post_id", F.col("text_label").alias("label"))
 
 
 def _calibrated(ctx: Context, cal: DataFrame, val: DataFrame, score_col: str, model: str) -> DataFrame:
@@ -263,24 +274,28 @@ def search_alpha(ctx: Context, grid=ALPHA_GRID):
 
 
 def run_embedding_ridge(ctx: Context, grid=ALPHA_GRID, name: str = "embedding_ridge"):
-    """Validation metrics (rounded and calibrated) and eval-post labels in order."""
+    """Validation metrics (rounded and calibrated) and eval-post labels in order.
+
+    Posts without a usable embedding get the baseline's rating, in both, so that
+    all experiments are measured on the same rows and every post has a label.
+    """
     table, alpha, w, b, cuts = search_alpha(ctx, grid)
-    usable = embeddings.usable(ctx.rows.filter(F.col("split") == "val"), ctx.emb)
-    s = clip_score(dense_score(w, b))
-    long = usable.select(F.col("label").alias("t"), F.inline(F.array(
-        F.struct(F.lit("rounded").alias("decoder"), round_to_label(s).alias("p")),
-        F.struct(F.lit("calibrated").alias("decoder"), label_by_thresholds(s, cuts).alias("p")),
-    )))
+    val = embeddings.with_embeddings(ctx.with_text_labels(ctx.split_rows(["val"])), ctx.emb)
+    s = F.when(F.col("status") == "ok", clip_score(dense_score(w, b, "embedding")))
+    long = val.select(F.col("label").alias("t"), F.inline(F.array(*(
+        F.struct(F.lit(decoder).alias("decoder"), F.coalesce(p, "text_label").alias("p"))
+        for decoder, p in (("rounded", round_to_label(s)), ("calibrated", label_by_thresholds(s, cuts)))
+    ))))
     m = _metrics(long, name)
-    preds = score_posts(ctx.posts, ctx.emb, w, b, cuts)
-    return m, preds, table
+    posts = score_posts(ctx.with_text_labels(ctx.posts), ctx.emb, w, b, cuts)
+    return m, posts.select("row_pos", "post_id", F.coalesce("label", "text_label").alias("label")), table
 
 
 def score_posts(posts: DataFrame, emb: DataFrame, w, b, cuts) -> DataFrame:
-    """row_pos, post_id, label for every post row; no usable embedding gives NULL."""
-    j = embeddings.with_embeddings(posts.select("row_pos", "post_id"), emb)
+    """``posts`` with ``label``; no usable embedding gives NULL."""
+    j = embeddings.with_embeddings(posts, emb)
     s = F.when(F.col("status") == "ok", clip_score(dense_score(w, b, "embedding")))
-    return j.select("row_pos", "post_id", label_by_thresholds(s, cuts).alias("label"))
+    return j.select(*posts.columns, label_by_thresholds(s, cuts).alias("label"))
 
 
 def compare(rows: DataFrame) -> DataFrame:

@@ -311,15 +311,18 @@ def validate_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate_predictions(read_submissions(spark, tables_dir), read_eval_posts(spark, tables_dir))
 
 
-def write_and_check_predictions(spark: SparkSession, labelled: DataFrame, posts: DataFrame, path: str) -> DataFrame:
+def write_and_check_predictions(
+    spark: SparkSession, labelled: DataFrame, posts: DataFrame, path: str, complete: bool = True
+) -> DataFrame:
     """Write (row_pos, post_id, label) as an ordered CSV, re-read it by file
-    position and validate it; raise if any check fails.  Returns the file."""
+    position and validate it; raise if any check fails.  Returns the file.
+    Posts may go without a label only if ``complete`` is false."""
     write_predictions(labelled, path)
     back = read_in_file_order(spark, path, "post_id bigint, label int")
     pos = dense_positions(posts.select("row_pos"), "row_pos", "file_pos")
     checked = back.join(pos, "file_pos", "left").withColumn("submission", F.lit(path))
     report = validate_predictions(checked.select("submission", "row_pos", "post_id", "label"), posts)
-    failed = [r for r in report.collect() if not r["passed"] and r["check"] in ("row_count", "ids_match")]
+    failed = [r for r in report.collect() if not r["passed"] and (complete or r["check"] != "labels_present")]
     if failed:
         raise ValueError(f"prediction file {path} failed checks: {failed}")
     return back.orderBy("file_pos").select("post_id", "label")
@@ -354,7 +357,7 @@ def write_ordered_predictions(spark: SparkSession, tables_dir: str, out_dir: str
         sub.select("row_pos", F.col("label").alias("raw_label")), "row_pos", "left"
     ).select("row_pos", "post_id", clamp_label("raw_label").alias("label"))
     path = f"{out_dir or run_folder(spark, 'predictions')}/predictions_{submission}"
-    return write_and_check_predictions(spark, labelled, posts, path)
+    return write_and_check_predictions(spark, labelled, posts, path, complete=False)
 
 
 # --- Reference SQL (DuckDB dialect) over model_scores, submissions and
