@@ -58,6 +58,19 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
 
+    def spaced(self) -> tuple[bytes, np.ndarray, np.ndarray]:
+        """All words in lower case (A-Z) with one space after each, and where each begins and ends there."""
+        length = self.end - self.start
+        end = np.cumsum(length + 1) - 1
+        edges = np.zeros(len(self.raw) + 1, dtype=np.int8)
+        edges[self.start] = 1
+        edges[self.end] -= 1
+        letters = np.ones(int(length.sum()) + len(end), dtype=bool)
+        letters[end] = False
+        out = np.full(len(letters), 0x20, dtype=np.uint8)
+        out[letters] = _LOWER[self.raw[np.cumsum(edges[:-1], dtype=np.int8).astype(bool)]]
+        return out.tobytes(), end - length, end
+
     def hashes(self, lower: bool) -> np.ndarray:
         """A 64-bit hash of every word, with A-Z lower-cased if asked for.
 

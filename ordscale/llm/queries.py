@@ -12,7 +12,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordscale.llm import bpe, decontamination, line_dedup, passages, quality, shingle_join, token_files, toxicity, url_filter
+from ordscale.llm import (
+    bpe,
+    clustering,
+    decontamination,
+    infilling,
+    line_dedup,
+    passages,
+    quality,
+    shingle_join,
+    simhash,
+    token_files,
+    toxicity,
+    url_filter,
+)
 from ordscale.session import materialize, run_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -100,3 +113,18 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share, with the first document that holds each."""
     return passages.repeated_passages(_table(spark, tables_dir, "documents"))
+
+
+def documents_with_moved_middles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is rearranged for filling in a middle, with digests of the new and the rebuilt text."""
+    return infilling.infilling_digest(infilling.fill_in_middle(_table(spark, tables_dir, "documents")))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every usable vector of ``embeddings``, its distance to the centroid, and the sums of those."""
+    return clustering.cluster_digest(clustering.cluster_vectors(_table(spark, tables_dir, "embeddings")))
+
+
+def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document and the group of near copies it belongs to."""
+    return simhash.near_copies(_table(spark, tables_dir, "documents"))
