@@ -26,6 +26,10 @@ b is a (K+1) x (K+1) matrix, and chunks combine by the max-plus product.  So:
 The backward walk keeps the current state whenever that stays optimal, which is
 exactly "latest cut first, each as early as possible".  Only state that does not
 grow with the rows reaches the driver.
+
+A replay of past calibrations fits one set of cuts per period, on all earlier
+rows.  Those fits share the passes: each chunk gives one matrix per period, from
+its earlier rows, so no row is sent or sorted more than once.
 """
 
 from __future__ import annotations
@@ -49,6 +53,7 @@ _SUMMARY_SCHEMA = T.StructType(
     [
         T.StructField("part", T.IntegerType()),
         T.StructField("g", T.StringType()),
+        T.StructField("period", T.LongType()),
         T.StructField("n", T.LongType()),
         T.StructField("first_score", T.DoubleType()),
         T.StructField("first_id", T.LongType()),
@@ -69,6 +74,7 @@ _WALK_SCHEMA = T.StructType(
     [
         T.StructField("part", T.IntegerType()),
         T.StructField("g", T.StringType()),
+        T.StructField("period", T.LongType()),
         T.StructField("s_out", T.IntegerType()),
         T.StructField("s_in", T.IntegerType()),
         T.StructField("cuts", T.ArrayType(_CUT)),
@@ -138,26 +144,40 @@ def walk_back(d: np.ndarray, s_out: int, scores: np.ndarray, prev_last: float |
     return 0, cuts
 
 
-def _segments(pdf: pd.DataFrame):
+def _segments(pdf: pd.DataFrame, periods: dict | None):
+    """The rows of each fit: (part, group, period) and their part of the frame.
+
+    Without ``periods``, a group is one fit.  Else it has one for each of its
+    periods, with the rows of earlier ones.
+    """
     g = pdf["g"].to_numpy()
     if len(g) == 0:
         return
+    part = int(pdf["part"].iloc[0])
     starts = np.concatenate([[0], np.nonzero(g[1:] != g[:-1])[0] + 1, [len(g)]])
-    for i in range(len(starts) - 1):
-        yield g[starts[i]], pdf.iloc[starts[i] : starts[i + 1]]
+    for a, b in zip(starts, starts[1:]):
+        rows = pdf.iloc[a:b]
+        if periods is None:
+            yield (part, g[a], 0), rows
+            continue
+        own = rows["period"].to_numpy()
+        for p in periods[g[a]]:
+            if (own < p).any():
+                yield (part, g[a], p), rows[own < p]
+
 
+def _key_columns(keys: list) -> dict:
+    return dict(zip(("part", "g", "period"), map(list, zip(*keys))))
 
-def _summaries(k1: int):
+
+def _summaries(k1: int, periods: dict | None):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc: dict = {}
-        order: list = []
         for pdf in batches:
-            for g, seg in _segments(pdf):
+            for key, seg in _segments(pdf, periods):
                 states = seg["label"].to_numpy().astype(np.int64) + 1
                 mat = chunk_matrix(states, k1)
-                key = (int(seg["part"].iloc[0]), g)
                 if key not in acc:
-                    order.append(key)
                     acc[key] = {
                         "n": 0,
                         "first_score": float(seg["score"].iloc[0]),
@@ -168,58 +188,41 @@ def _summaries(k1: int):
                     acc[key]["m"] = maxplus(acc[key]["m"], mat)
                 acc[key]["n"] += len(seg)
                 acc[key]["last_score"] = float(seg["score"].iloc[-1])
-        if order:
+        if acc:
+            found = acc.values()
             yield pd.DataFrame(
-                {
-                    "part": [k[0] for k in order],
-                    "g": [k[1] for k in order],
-                    "n": [acc[k]["n"] for k in order],
-                    "first_score": [acc[k]["first_score"] for k in order],
-                    "first_id": [acc[k]["first_id"] for k in order],
-                    "last_score": [acc[k]["last_score"] for k in order],
-                    "m": [acc[k]["m"].ravel().tolist() for k in order],
-                }
+                _key_columns(list(acc))
+                | {c: [r[c] for r in found] for c in ("n", "first_score", "first_id", "last_score")}
+                | {"m": [r["m"].ravel().tolist() for r in found]}
             )
 
     return run
 
 
-def _walks(k1: int, entries: dict):
+def _walks(k1: int, periods: dict | None, entries: dict):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tables: dict = defaultdict(list)
         state: dict = {}
-        order: list = []
         for pdf in batches:
-            for g, seg in _segments(pdf):
-                key = (int(seg["part"].iloc[0]), g)
-                if key not in state:
-                    order.append(key)
-                    state[key] = (np.asarray(entries[key], dtype=float), None)
-                entry, prev_last = state[key]
+            for key, seg in _segments(pdf, periods):
+                entry, prev_last = state.get(key) or (np.asarray(entries[key], dtype=float), None)
                 states = seg["label"].to_numpy().astype(np.int64) + 1
                 scores = seg["score"].to_numpy(dtype=float)
                 d = forward(entry, states)
                 tables[key].append({s: walk_back(d, s, scores, prev_last) for s in range(1, k1)})
                 state[key] = (d[:, -1], float(scores[-1]))
-        out = []
-        for key in order:
+        keys, out = [], []
+        for key, chunks in tables.items():
             for s_out in range(1, k1):
                 s = s_out
                 cuts = []
-                for table in reversed(tables[key]):
+                for table in reversed(chunks):
                     s, c = table[s]
                     cuts.extend(c)
-                out.append(
-                    {
-                        "part": key[0],
-                        "g": key[1],
-                        "s_out": s_out,
-                        "s_in": s,
-                        "cuts": [{"state": a, "above": b, "below": c} for a, b, c in cuts],
-                    }
-                )
+                keys.append(key)
+                out.append((s_out, s, [{"state": a, "above": b, "below": c} for a, b, c in cuts]))
         if out:
-            yield pd.DataFrame(out)
+            yield pd.DataFrame(_key_columns(keys) | dict(zip(("s_out", "s_in", "cuts"), map(list, zip(*out)))))
 
     return run
 
@@ -237,6 +240,7 @@ def fit_thresholds(
     order_id: str = "post_id",
     scale: Scale = DEFAULT_SCALE,
     partitions: int | None = None,
+    period: str | None = None,
 ) -> DataFrame:
     """Exact accuracy-maximising cuts per group.
 
@@ -245,6 +249,11 @@ def fit_thresholds(
     Returns one row per group and threshold: group, threshold (``t0_1`` ...),
     value, search_correct.  With 1..K-1 rows every threshold is the lowest
     score minus 1e-6.
+
+    ``period`` names a whole-number column (rows without one are dropped).  Then
+    each group has cuts for every period with earlier rows, fitted on those rows
+    alone, and the result names the period too.  Groups and periods must be few:
+    one small matrix for each and partition goes to the driver.
     """
     spark = rows.sparkSession
     k = scale.k
@@ -255,13 +264,20 @@ def fit_thresholds(
         F.col(score).cast("double").alias("score"),
         F.col(order_id).cast("bigint").alias("post_id"),
         F.col(label).cast("int").alias("label"),
+        *([F.col(period).cast("bigint").alias("period")] if period else []),
     ).filter(F.col("score").isNotNull() & ~F.isnan("score") & F.col("label").isNotNull())
+    if period:
+        prepared = prepared.filter("period is not null")
     # Written once: the label check, the range-bound sampling and both passes
     # read it instead of recomputing the input.
     prepared = materialize(prepared, spark, "threshold_rows")
     bad = prepared.filter((F.col("label") < 0) | (F.col("label") >= k)).limit(1).count()
     if bad:
         raise ValueError("labels must lie on the scale to fit thresholds")
+    periods = None
+    if period:
+        found = prepared.groupBy("g").agg(F.sort_array(F.collect_set("period")).alias("periods")).collect()
+        periods = {r["g"]: r["periods"][1:] for r in found}
     ordered = (
         prepared.repartitionByRange(nparts, "g", "score", "post_id", "label")
         .sortWithinPartitions("g", "score", "post_id", "label")
@@ -269,29 +285,29 @@ def fit_thresholds(
         .persist()
     )
     try:
-        summaries = ordered.mapInPandas(_summaries(k1), _SUMMARY_SCHEMA).collect()
-        by_group: dict = defaultdict(list)
+        summaries = ordered.mapInPandas(_summaries(k1, periods), _SUMMARY_SCHEMA).collect()
+        by_fit: dict = defaultdict(list)
         for r in summaries:
-            by_group[r["g"]].append(r)
+            by_fit[r["g"], r["period"]].append(r)
         entries: dict = {}
         plans: dict = {}
-        for g, segs in by_group.items():
+        for fit, segs in by_fit.items():
             segs.sort(key=lambda r: r["part"])
             vec = np.full(k1, NEG)
             vec[0] = 0.0
             for r in segs:
-                entries[(r["part"], g)] = vec.tolist()
+                entries[(r["part"], *fit)] = vec.tolist()
                 vec = np.max(vec[:, None] + np.asarray(r["m"]).reshape(k1, k1), axis=0)
-            plans[g] = (segs, vec)
+            plans[fit] = (segs, vec)
         walks = {}
         if entries:
-            for r in ordered.mapInPandas(_walks(k1, entries), _WALK_SCHEMA).collect():
-                walks[(r["part"], r["g"], r["s_out"])] = r
+            for r in ordered.mapInPandas(_walks(k1, periods, entries), _WALK_SCHEMA).collect():
+                walks[(r["part"], r["g"], r["period"], r["s_out"])] = r
     finally:
         ordered.unpersist()
 
     out = []
-    for g, (segs, vec) in plans.items():
+    for fit, (segs, vec) in plans.items():
         n = sum(r["n"] for r in segs)
         lowest = segs[0]["first_score"]
         if n < k:
@@ -302,21 +318,21 @@ def fit_thresholds(
             thresholds: dict = {}
             s = k
             for i in range(len(segs) - 1, -1, -1):
-                seg = segs[i]
-                w = walks[(seg["part"], g, s)]
+                w = walks[(segs[i]["part"], *fit, s)]
                 for c in w["cuts"]:
                     below = c["below"] if c["below"] is not None else segs[i - 1]["last_score"] if i > 0 else None
                     if c["state"] >= 2:
                         thresholds[c["state"]] = (below + c["above"]) / 2.0
                 s = w["s_in"]
             if s != 0 or len(thresholds) != k - 1:
-                raise RuntimeError(f"threshold walk for group {g!r} did not reach the first row")
+                raise RuntimeError(f"threshold walk for group {fit[0]!r} did not reach the first row")
             values = [thresholds[st] for st in range(2, k1)]
         for j, v in enumerate(values):
-            out.append((g, scale.threshold_names[j], float(v), correct))
+            out.append((*(fit if period else fit[:1]), scale.threshold_names[j], float(v), correct))
     schema = T.StructType(
         [
             T.StructField(group, T.StringType()),
+            *([T.StructField(period, T.LongType())] if period else []),
             T.StructField("threshold", T.StringType()),
             T.StructField("value", T.DoubleType()),
             T.StructField("search_correct", T.LongType()),
@@ -325,9 +341,9 @@ def fit_thresholds(
     return spark.createDataFrame(out, schema)
 
 
-def cuts_by_group(thresholds: DataFrame, group: str = "model") -> DataFrame:
-    """Thresholds as one ordered ``cuts`` array per group."""
-    return thresholds.groupBy(group).agg(
+def cuts_by_group(thresholds: DataFrame, *group: str) -> DataFrame:
+    """Thresholds as one ordered ``cuts`` array per group (``model`` unless named)."""
+    return thresholds.groupBy(*group or ["model"]).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("threshold", "value"))), lambda x: x["value"]).alias("cuts"),
         F.max("search_correct").alias("search_correct"),
     )

@@ -20,6 +20,7 @@ from ordscale.functions.scores import (
     round_to_label,
     valid_score,
 )
+from ordscale.functions.times import month_start, parse_collected_at
 from ordscale.operators import calibration, metrics, scoring
 from ordscale.operators.scoring import CUMULATIVE
 from ordscale.plans.cleaning_jobs import CLEAN_CORPUS_CTE
@@ -180,10 +181,10 @@ def write_metric_reports(spark: SparkSession, tables_dir: str, out_dir: str | No
 def calibration_rows(spark: SparkSession, tables_dir: str, corpus_df: DataFrame | None = None) -> DataFrame:
     """Scores to fit thresholds on, joined to corpus labels; invalid scores dropped."""
     s = read_scores(spark, tables_dir).withColumn("cal_score", scoring.calibration_score())
-    c = (corpus(spark, tables_dir) if corpus_df is None else corpus_df).select("post_id", "label")
+    c = (corpus(spark, tables_dir) if corpus_df is None else corpus_df).select("post_id", "label", "collected_at")
     return (
         s.join(c, "post_id")
-        .select("model", "post_id", F.col("cal_score").alias("score"), "label")
+        .select("model", "post_id", F.col("cal_score").alias("score"), "label", "collected_at")
         .filter(valid_score("score"))
     )
 
@@ -213,6 +214,41 @@ def calibrated_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).withColumn("exact_accuracy", F.col("correct") / F.col("rows"))
 
 
+def backtest_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How monthly recalibration would have done: each month rated with cuts from all earlier ones.
+
+    One row per model and month that has earlier rows, beside the accuracy and
+    mean absolute error of plain rounding.  Posts without a readable collection
+    time take no part.
+    """
+    rows = calibration_rows(spark, tables_dir)
+    rows = rows.withColumn("month", F.unix_date(month_start(parse_collected_at("collected_at")))).filter("month is not null")
+    rows = materialize(rows.drop("collected_at"), spark, "backtest")
+    cuts = calibration.cuts_by_group(calibration.fit_thresholds(rows, period="month"), "model", "month")
+    error, rounded = (
+        F.abs(p - F.col("label")) for p in (label_by_thresholds("score", F.col("cuts")), round_to_label("score"))
+    )
+    # One row per model and month: the cuts may be broadcast, and one window holds a model's months.
+    monthly = rows.join(F.broadcast(cuts), ["model", "month"], "left").groupBy("model", "month").agg(
+        F.count("*").alias("rows"),
+        F.avg((error == 0).cast("double")).alias("calibrated_accuracy"),
+        F.avg((rounded == 0).cast("double")).alias("rounded_accuracy"),
+        F.avg(error).alias("calibrated_mae"),
+        F.avg(rounded).alias("rounded_mae"),
+    )
+    earlier = Window.partitionBy("model").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    return monthly.withColumn("fit_rows", F.sum("rows").over(earlier)).filter("fit_rows > 0").select(
+        "model",
+        F.date_from_unix_date(F.col("month").cast("int")).alias("month"),
+        "fit_rows",
+        "rows",
+        "calibrated_accuracy",
+        "rounded_accuracy",
+        "calibrated_mae",
+        "rounded_mae",
+    )
+
+
 def approx_thresholds(spark: SparkSession, tables_dir: str, bins: int = 2000) -> DataFrame:
     """Cuts from per-bin label counts over approximate quantile edges.
 
