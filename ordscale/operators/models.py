@@ -20,7 +20,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -36,6 +37,8 @@ from pyspark.sql import types as T
 from ordscale.operators import vectors
 
 CUT_SCALE = 1000.0
+# Partial sums that one matrix per partition is added up in, before these are added.
+GRAM_BUCKETS = 64
 
 
 # ---------------------------------------------------------------------------
@@ -51,6 +54,9 @@ class Gram:
     sxx: np.ndarray
     sxy: np.ndarray
 
+    def __add__(self, other: "Gram") -> "Gram":
+        return Gram(*(getattr(self, f.name) + getattr(other, f.name) for f in fields(self)))
+
     def solve(self, alpha: float) -> tuple[np.ndarray, float]:
         """Weights and intercept minimising sum (y - b - w.x)^2 + alpha ||w||^2."""
         mx = self.sx / self.n
@@ -91,23 +97,28 @@ def gram(df: DataFrame, features: str = "x", label: str = "y", by: str | None =
     """Aggregate the Gram statistics of array<double> features in one pass.
 
     Each partition forms Z'Z of z = [1, y, x] with NumPy over its Arrow batches
-    and emits one (d+2)^2 row; Spark sums those rows (map-side combined), so the
-    work per row is one BLAS update and no per-row d x d array is built.
+    and emits one (d+2)^2 row, so the work per row is one BLAS update and no
+    per-row d x d array is built.  Spark sums those rows in two steps, so that no
+    task receives one from every partition.
     With ``by``, one Gram per group value (a bounded number of groups).
     """
     cols = ([by] if by else []) + [features, label]
     src = df.select(*cols).filter(F.col(features).isNotNull() & F.col(label).isNotNull())
-    fields = ([src.schema[by]] if by else []) + [T.StructField("_m", T.ArrayType(T.DoubleType()))]
-    parts = src.mapInPandas(_gram_partitions(features, label, by), T.StructType(fields))
-    vec = parts.select(*([by] if by else []), array_to_vector("_m").alias("_v"))
-    summ = Summarizer.metrics("sum")
+    schema = T.StructType(([src.schema[by]] if by else []) + [T.StructField("_m", T.ArrayType(T.DoubleType()))])
+    group = [by] if by else []
+    total = Summarizer.metrics("sum").summary(F.col("_v"))["sum"].alias("_v")
+    rows = (
+        src.mapInPandas(_gram_partitions(features, label, by), schema)
+        .select(*group, array_to_vector("_m").alias("_v"), (F.spark_partition_id() % GRAM_BUCKETS).alias("_bucket"))
+        .groupBy(*group, "_bucket").agg(total)
+        .groupBy(*group).agg(total)
+        .collect()
+    )
     if by:
-        rows = vec.groupBy(by).agg(summ.summary(F.col("_v")).alias("s")).collect()
-        return {r[by]: _unpack(r["s"]["sum"].toArray()) for r in rows}
-    row = vec.agg(summ.summary(F.col("_v")).alias("s")).collect()[0]
-    if row["s"] is None:
+        return {r[by]: _unpack(r["_v"].toArray()) for r in rows}
+    if not rows or rows[0]["_v"] is None:
         raise ValueError("no rows to fit")
-    return _unpack(row["s"]["sum"].toArray())
+    return _unpack(rows[0]["_v"].toArray())
 
 
 def _unpack(v: np.ndarray) -> Gram:
@@ -124,6 +135,39 @@ def dense_score(w: np.ndarray, b: float, features: str = "x"):
     return F.aggregate(F.zip_with(x, wl, lambda a, c: a * c), F.lit(float(b)), lambda acc, v: acc + v)
 
 
+def sums_of_others(grams: dict) -> dict:
+    """For each group the Gram of all other groups, or None if there are none.
+
+    Adds up what comes before and after each group, so that its own rows never
+    enter, not even as a rounding error.
+    """
+    groups = list(grams)
+    before = [None, *accumulate(grams[g] for g in groups[:-1])]
+    after = [None, *accumulate(grams[g] for g in groups[:0:-1])][::-1]
+    return {g: b + a if b and a else b or a for g, b, a in zip(groups, before, after)}
+
+
+def held_out_scores(rows: DataFrame, by: str, alpha: float = 1.0, features: str = "x", label: str = "label") -> DataFrame:
+    """Add ``score``, by a ridge model fitted on the rows of all other groups, and their number, ``fit_rows``.
+
+    One pass gives the Gram of every group, and sums of those all models.  The
+    groups (values of ``by``) must be few, and not NULL.  Where the other groups
+    hold no row, the score is NULL.
+    """
+    fitted = []
+    for group, others in sums_of_others(gram(rows, features, label, by)).items():
+        w, b = others.solve(alpha) if others else (None, None)
+        fitted.append((group, int(others.n) if others else 0, None if w is None else w.tolist(), b))
+    schema = T.StructType([rows.schema[by]])
+    schema = schema.add("fit_rows", "long").add("_w", T.ArrayType(T.DoubleType())).add("_b", "double")
+    products = F.zip_with(F.col(features), F.col("_w"), lambda a, c: a * c)
+    return (
+        rows.join(F.broadcast(rows.sparkSession.createDataFrame(fitted, schema)), by, "left")
+        .withColumn("score", F.aggregate(products, F.col("_b"), lambda total, v: total + v))
+        .drop("_w", "_b")
+    )
+
+
 # ---------------------------------------------------------------------------
 # MLlib-backed fits over sparse vectors
 # ---------------------------------------------------------------------------
