@@ -26,6 +26,7 @@ from pyspark.sql.window import Window
 
 from ordscale.functions.text import WORD_CLASS
 from ordscale.operators import vectors
+from ordscale.operators.ordering import top_rows
 
 TOKEN_PATTERN = f"[{WORD_CLASS}]{{2,}}"
 
@@ -72,7 +73,7 @@ def fit_vocabulary(counts: DataFrame, n_docs: int, min_df: int = 3, max_df: floa
     """term, term_id (rank in term order), df, total, idf over the given posts."""
     stats = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").cast("bigint").alias("total"))
     kept = stats.filter((F.col("df") >= min_df) & (F.col("df") <= F.lit(max_df * n_docs)))
-    top = kept.orderBy(F.desc("total"), F.asc("term")).limit(max_terms)
+    top = top_rows(kept, max_terms, "total", "term")
     idf = F.lit(1.0) + F.log((F.lit(1.0) + n_docs) / (F.lit(1.0) + F.col("df")))
     # At most max_terms rows: a single ordered window over them is bounded.
     return top.select(

@@ -22,6 +22,7 @@ from ordscale.functions.scores import (
 )
 from ordscale.functions.times import month_start, parse_collected_at
 from ordscale.operators import calibration, metrics, scoring
+from ordscale.operators.ordering import numbered
 from ordscale.operators.scoring import CUMULATIVE
 from ordscale.plans.cleaning_jobs import CLEAN_CORPUS_CTE
 from ordscale.plans.common import corpus
@@ -355,7 +356,7 @@ def write_and_check_predictions(
     Posts may go without a label only if ``complete`` is false."""
     write_predictions(labelled, path)
     back = read_in_file_order(spark, path, "post_id bigint, label int")
-    pos = dense_positions(posts.select("row_pos"), "row_pos", "file_pos")
+    pos = numbered(posts.select("row_pos"), ["row_pos"], "file_pos")
     checked = back.join(pos, "file_pos", "left").withColumn("submission", F.lit(path))
     report = validate_predictions(checked.select("submission", "row_pos", "post_id", "label"), posts)
     failed = [r for r in report.collect() if not r["passed"] and (complete or r["check"] != "labels_present")]
@@ -364,26 +365,6 @@ def write_and_check_predictions(
     return back.orderBy("file_pos").select("post_id", "label")
 
 
-def dense_positions(df: DataFrame, order_col: str, out_col: str) -> DataFrame:
-    """0-based dense position of every row in ``order_col`` order, without a
-    global single-task window: range-partition, number rows per partition,
-    then add per-partition offsets (one small row per partition)."""
-    parted = df.repartitionByRange(order_col).withColumn("_part", F.spark_partition_id())
-    numbered = parted.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("_part").orderBy(order_col)) - 1
-    )
-    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offs = sizes.withColumn(
-        "_off",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("_part", "_off")
-    return (
-        numbered.join(F.broadcast(offs), "_part")
-        .withColumn(out_col, (F.col("_off") + F.col("_rn")).cast("bigint"))
-        .drop("_part", "_rn", "_off")
-    )
-
-
 def write_ordered_predictions(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                               submission: str = "best") -> DataFrame:
     """The named submission as a prediction file for eval_posts in delivery order."""
