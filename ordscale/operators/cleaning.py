@@ -25,6 +25,9 @@ from ordscale.scale import DEFAULT_SCALE, Scale
 
 CORPUS_COLUMNS = ["post_id", "text", "label", "source", "collected_at"]
 
+# A text with more than this part of all rows is joined by broadcast.
+HOT_PART = 1000
+
 STEP_NAMES = [
     "raw_loaded",
     "drop_missing_or_unrecognized_labels",
@@ -108,21 +111,35 @@ def usable_rows(annotated: DataFrame) -> DataFrame:
     return _usable(annotated)
 
 
-def drop_conflicts(annotated: DataFrame, conflicts: DataFrame) -> DataFrame:
-    """Usable rows minus every row of a conflicting text (an anti join).
+def _of_texts(usable: DataFrame, verdicts: DataFrame, conflicting: bool) -> DataFrame:
+    """The usable rows whose text is, or isn't, a conflicting one.
 
-    The conflict set grows with the data, so no broadcast is forced: adaptive
-    execution broadcasts it when its measured size is small and splits a
-    skewed text's partition otherwise.
+    Texts that hold more than a thousandth of the rows are fewer than a thousand,
+    so their verdicts are broadcast and their rows stay where they are.  Only the
+    rows of all other texts are shuffled to meet theirs.
     """
-    return _usable(annotated).join(conflicts.select("text_clean"), "text_clean", "left_anti")
+    total = verdicts.agg(F.sum("usable_rows")).first()[0] or 0
+    frequent = F.broadcast(
+        verdicts.filter(F.col("usable_rows") * HOT_PART > total).select(
+            "text_clean", (F.col("min_label") != F.col("max_label")).alias("_conflict")
+        )
+    )
+    hot = usable.join(frequent, "text_clean").filter(F.col("_conflict") == conflicting).drop("_conflict")
+    rest = usable.join(frequent, "text_clean", "left_anti").join(
+        conflicting_texts(verdicts).select("text_clean"), "text_clean", "left_semi" if conflicting else "left_anti"
+    )
+    return hot.unionByName(rest)
+
+
+def drop_conflicts(annotated: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Usable rows minus every row of a conflicting text."""
+    return _of_texts(_usable(annotated), verdicts, conflicting=False)
 
 
-def conflict_examples(annotated: DataFrame, conflicts: DataFrame) -> DataFrame:
+def conflict_examples(annotated: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Every usable raw row of a conflicting text, raw and cleaned, sorted by text."""
     return (
-        _usable(annotated)
-        .join(conflicts.select("text_clean"), "text_clean", "left_semi")
+        _of_texts(_usable(annotated), verdicts, conflicting=True)
         .select("post_id", "text", "label", "label_clean", "text_clean")
         .orderBy("text_clean", "post_id")
     )

@@ -41,12 +41,12 @@ FROM corpus GROUP BY label
 """
 
 def stratified_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = materialize(corpus(spark, tables_dir), spark, "corpus")
+    c = materialize(corpus(spark, tables_dir).select("post_id", "label"), spark, "corpus")
     return splits.holdout_split(c).select("post_id", "label", "split")
 
 
 def three_way_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = materialize(corpus(spark, tables_dir), spark, "corpus")
+    c = materialize(corpus(spark, tables_dir).select("post_id", "label"), spark, "corpus")
     return splits.three_way_split(c).select("post_id", "label", "split")
 
 

@@ -62,13 +62,24 @@ def test_hot_text(spark, skew_conf, hot_labels):
         expect["so good & viral URL"] = (10_000 - 299, 3)
     assert got == expect
 
-    conflicts = cleaning.conflicting_texts(v)
-    examples = cleaning.conflict_examples(ann, conflicts).count()
+    examples = cleaning.conflict_examples(ann, v).count()
     assert examples == sum(len(x) for t, x in found.items() if t not in expect) + 300 * (len(hot_labels) - 1)
-    assert cleaning.drop_conflicts(ann, conflicts).count() + examples == cleaning.usable_rows(ann).count()
+    assert cleaning.drop_conflicts(ann, v).count() + examples == cleaning.usable_rows(ann).count()
 
     noise = profiling.label_noise_by_source(ann).collect()
     assert sum(r["rows"] for r in noise) == len(rows)
     assert sum(r["kept"] for r in noise) == len(got)
     for r in noise:
         assert r["invalid_label"] + r["empty_text"] + r["conflict"] + r["duplicate"] + r["kept"] == r["rows"]
+
+
+@pytest.mark.parametrize("hot_labels", [["3"], ["3", "4"]], ids=["consistent", "conflicting"])
+def test_rows_of_a_hot_text_are_not_shuffled(spark, hot_labels, monkeypatch):
+    monkeypatch.setattr(cleaning, "HOT_PART", 4)  # the repost alone holds over a quarter of these few rows
+    ann = cleaning.annotate_posts(spark.createDataFrame(_rows(hot_labels), SCHEMA))
+    v = cleaning.text_verdicts(ann)
+    kept = cleaning.drop_conflicts(ann, v)
+    examples = cleaning.conflict_examples(ann, v)
+    hot = [df.filter("text_clean = 'so good & viral URL'").count() for df in (kept, examples)]
+    assert hot == ([300, 0] if len(hot_labels) == 1 else [0, 300])
+    assert kept.count() + examples.count() == cleaning.usable_rows(ann).count()
