@@ -21,6 +21,22 @@ def test_incremental_refresh_equals_batch(spark, odd):
     assert _rows(again) == _rows(inc)
 
 
+def test_small_batch_rewrites_its_own_buckets_only(spark, odd):
+    state = tempfile.mkdtemp(prefix="state-")
+    first = stream_corpus.incremental_corpus_refresh(spark, odd, cut="2024-05-01", state_dir=state).collect()
+    # Two posts made up for the test: a new text, and another label for a text of the corpus.
+    known = next(r for r in first if r["text"].isalnum() or " " in r["text"])
+    batch = [(1, "never seen before", "3", None, None), (2, known["text"], str((known["label"] + 1) % 5), None, None)]
+    schema = "post_id long, text string, label string, source string, collected_at string"
+    after = stream_corpus.refresh_corpus(spark, state, spark.createDataFrame(batch, schema), "two posts").collect()
+    assert {r["text"] for r in after} == {r["text"] for r in first} - {known["text"]} | {"never seen before"}
+    applied = spark.read.parquet(f"{state}/applied").groupBy("batch_id").count().collect()
+    written = {r["batch_id"]: r["count"] for r in applied}
+    assert written.pop("two posts") <= 2 and min(written.values()) > 30
+    nothing = stream_corpus.refresh_corpus(spark, state, spark.createDataFrame([], schema), "no posts")
+    assert _rows(nothing) == sorted((tuple(r[c] for c in sorted(nothing.columns)) for r in after), key=lambda t: tuple(map(str, t)))
+
+
 def test_stream_corpus_equals_batch(spark, sf001):
     assert _rows(stream_corpus.stream_clean_posts(spark, sf001)) == _rows(cleaning_jobs.clean_labeled_posts(spark, sf001))
 
