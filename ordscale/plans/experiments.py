@@ -2,8 +2,8 @@
 
 Every experiment fits on the training rows only (calibration rows choose
 thresholds or alpha; validation rows are only scored), and returns its
-validation metrics as rows of (model, decoder, rows, exact_accuracy,
-within_one_accuracy, mae, signed_bias, macro_f1).  Features are row-local
+validation confusion counts, one row per (model, decoder) with a column for each
+pair of true and predicted label.  All metrics derive from those.  Features are row-local
 transforms of the corpus; fits are MLlib estimators or one Gram aggregate; the
 driver only ever holds coefficients, cut points and the capped vocabulary.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import cached_property, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +35,11 @@ from ordscale.plans.common import corpus
 from ordscale.plans.model_jobs import cumulative_problems
 from ordscale.scale import DEFAULT_SCALE
 from ordscale.session import materialize, run_folder
+from ordscale.sources.sinks import write_table
 from ordscale.sources.tables import read_eval_posts, read_table
 
 K = DEFAULT_SCALE.k
+RUN = ["model", "decoder"]
 METRIC_COLUMNS = ["model", "decoder", "rows", "exact_accuracy", "within_one_accuracy", "mae", "signed_bias", "macro_f1"]
 ALPHA_GRID = (0.01, 0.03, 0.1, 0.3, 1.0, 3.0, 10.0, 30.0, 100.0)
 
@@ -46,23 +49,30 @@ class Context:
     spark: SparkSession
     tables_dir: str
     rows: DataFrame  # corpus with split column, materialised
-    posts: DataFrame  # eval posts: row_pos, post_id, text (cleaned, NULL as '')
-    emb: DataFrame
     out: str
     fit_tol: float = 1e-6
     vocabularies: dict = field(default_factory=dict)
     text_coefs: np.ndarray | None = None
+    cuts: dict = field(default_factory=dict)  # fitted cuts by model
 
     @classmethod
     def build(cls, spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> "Context":
         out = out_dir or run_folder(spark, "experiments")
         c = materialize(corpus(spark, tables_dir), spark, "exp_corpus")
         rows = materialize(splits.three_way_split(c), spark, "exp_splits")
-        ev = read_eval_posts(spark, tables_dir).select(
+        return cls(spark, tables_dir, rows, out)
+
+    @cached_property
+    def posts(self) -> DataFrame:
+        """The posts to rate: row_pos, post_id, text (cleaned, NULL as '').  Opened on first use."""
+        return read_eval_posts(self.spark, self.tables_dir).select(
             "row_pos", "post_id", F.coalesce(normalize_text("text"), F.lit("")).alias("text")
         )
-        emb = embeddings.read_embeddings(read_table(spark, tables_dir, "post_embeddings"))
-        return cls(spark, tables_dir, rows, ev, emb, out)
+
+    @cached_property
+    def emb(self) -> DataFrame:
+        """The ready embeddings, opened on first use."""
+        return embeddings.read_embeddings(read_table(self.spark, self.tables_dir, "post_embeddings"))
 
     def split_rows(self, names: list[str]) -> DataFrame:
         return self.rows.filter(F.col("split").isin(*names))
@@ -97,10 +107,14 @@ def run_concurrently(tasks: dict, max_workers: int = 4) -> dict:
         return {name: f.result() for name, f in futures.items()}
 
 
-def _metrics(labelled: DataFrame, model: str) -> DataFrame:
-    """labelled: decoder, t, p -> metric rows for this model."""
-    m = metrics.evaluate(labelled.withColumn("model", F.lit(model)), by=["model", "decoder"])
-    return m.select(*METRIC_COLUMNS)
+def _counts(labelled: DataFrame, model: str) -> DataFrame:
+    """labelled: decoder, t, p -> this model's confusion counts per decoder."""
+    return metrics.confusion_wide(labelled.withColumn("model", F.lit(model)), by=RUN)
+
+
+def metric_rows(counts: DataFrame) -> DataFrame:
+    """The metrics of every model and decoder, from their confusion counts."""
+    return metrics.metrics_from_wide(counts, RUN).select(*METRIC_COLUMNS)
 
 
 # --- one-vs-rest logistic -----------------------------------------------------------
@@ -160,19 +174,19 @@ def ovr_probabilities(ctx: Context, rows: DataFrame, c: float = 1.0) -> DataFram
 
 
 def run_baseline(ctx: Context) -> tuple[DataFrame, DataFrame]:
-    """TF-IDF + class-balanced one-vs-rest logistic on train+cal; validation metrics
-    and labels for the posts to rate (returned as row_pos, post_id, label)."""
+    """TF-IDF + class-balanced one-vs-rest logistic on train+cal; validation counts
+    and a function that labels the posts to rate (row_pos, post_id, label)."""
     val = ctx.with_text_labels(ctx.split_rows(["val"]))
-    m = _metrics(val.select(F.lit("argmax").alias("decoder"), F.col("label").alias("t"), F.col("text_label").alias("p")),
+    m = _counts(val.select(F.lit("argmax").alias("decoder"), F.col("label").alias("t"), F.col("text_label").alias("p")),
                  "tfidf_logistic_baseline")
-    return m, ctx.with_text_labels(ctx.posts).select("row_pos", "post_id", F.col("text_label").alias("label"))
+    return m, lambda: ctx.with_text_labels(ctx.posts).select("row_pos", "post_id", F.col("text_label").alias("label"))
 
 
 def _calibrated(ctx: Context, cal: DataFrame, val: DataFrame, score_col: str, model: str) -> DataFrame:
     """Rounded and calibrated decoders of one score column; cuts fitted on cal."""
     th = calibration.fit_thresholds(cal.select(F.lit(model).alias("model"), "post_id",
                                                F.col(score_col).alias("score"), "label"))
-    cuts = [r["value"] for r in th.orderBy("threshold").collect()]
+    cuts = ctx.cuts[model] = [r["value"] for r in th.orderBy("threshold").collect()]
     lab = val.select(
         F.col("label").alias("t"),
         round_to_label(score_col).alias("p_round"),
@@ -182,7 +196,7 @@ def _calibrated(ctx: Context, cal: DataFrame, val: DataFrame, score_col: str, mo
         F.struct(F.lit("rounded").alias("decoder"), F.col("p_round").alias("p")),
         F.struct(F.lit("calibrated").alias("decoder"), F.col("p_cal").alias("p")),
     )))
-    return _metrics(long, model)
+    return _counts(long, model)
 
 
 def run_expected_value(ctx: Context, c: float = 1.0) -> DataFrame:
@@ -217,7 +231,7 @@ def run_ordinal_logistic(ctx: Context, alpha: float = 1.0) -> DataFrame:
     val = features.tfidf_vectors(ctx.split_rows(["val"]), vocab).withColumn("m", dot(F.col("features")))
     arr = F.array(*[F.lit(float(c)) for c in cuts])
     p = F.size(F.filter(arr, lambda t: t < F.col("m"))).cast("int")
-    return _metrics(val.select(F.lit("direct").alias("decoder"), F.col("label").alias("t"), p.alias("p")),
+    return _counts(val.select(F.lit("direct").alias("decoder"), F.col("label").alias("t"), p.alias("p")),
                     "ordinal_logistic")
 
 
@@ -234,7 +248,7 @@ def run_cumulative(ctx: Context, c: float = 2.0) -> DataFrame:
     m = materialize(m.drop("margins"), ctx.spark, "cum_scores")
     out = _calibrated(ctx, m.filter(F.col("split") == "cal"), m.filter(F.col("split") == "val"), "score",
                       "cumulative_binary")
-    voted = _metrics(m.filter(F.col("split") == "val").select(
+    voted = _counts(m.filter(F.col("split") == "val").select(
         F.lit("voted").alias("decoder"), F.col("label").alias("t"), F.col("vote").alias("p")), "cumulative_binary")
     return out.unionByName(voted)
 
@@ -274,21 +288,27 @@ def search_alpha(ctx: Context, grid=ALPHA_GRID):
 
 
 def run_embedding_ridge(ctx: Context, grid=ALPHA_GRID, name: str = "embedding_ridge"):
-    """Validation metrics (rounded and calibrated) and eval-post labels in order.
+    """Validation counts (rounded and calibrated), a function that labels the posts to rate, and the alpha table.
 
     Posts without a usable embedding get the baseline's rating, in both, so that
     all experiments are measured on the same rows and every post has a label.
     """
     table, alpha, w, b, cuts = search_alpha(ctx, grid)
+    ctx.cuts[name] = cuts
     val = embeddings.with_embeddings(ctx.with_text_labels(ctx.split_rows(["val"])), ctx.emb)
     s = F.when(F.col("status") == "ok", clip_score(dense_score(w, b, "embedding")))
     long = val.select(F.col("label").alias("t"), F.inline(F.array(*(
         F.struct(F.lit(decoder).alias("decoder"), F.coalesce(p, "text_label").alias("p"))
         for decoder, p in (("rounded", round_to_label(s)), ("calibrated", label_by_thresholds(s, cuts)))
     ))))
-    m = _metrics(long, name)
+    m = _counts(long, name)
+    return m, lambda: rated_posts(ctx, w, b, cuts), table
+
+
+def rated_posts(ctx: Context, w, b, cuts) -> DataFrame:
+    """A label for every post to rate: by the text model where no embedding is usable."""
     posts = score_posts(ctx.with_text_labels(ctx.posts), ctx.emb, w, b, cuts)
-    return m, posts.select("row_pos", "post_id", F.coalesce("label", "text_label").alias("label")), table
+    return posts.select("row_pos", "post_id", F.coalesce("label", "text_label").alias("label"))
 
 
 def score_posts(posts: DataFrame, emb: DataFrame, w, b, cuts) -> DataFrame:
@@ -298,6 +318,48 @@ def score_posts(posts: DataFrame, emb: DataFrame, w, b, cuts) -> DataFrame:
     return j.select(*posts.columns, label_by_thresholds(s, cuts).alias("label"))
 
 
+def run_all(ctx: Context) -> dict:
+    """Run the seven experiments on the shared splits; each one's result under its name."""
+    # The three TF-IDF vocabularies and the text model are shared; fit them before the threads start.
+    for names, min_df, max_terms in [(["train", "cal"], 3, 30_000), (["train"], 3, 30_000), (["train"], 2, 50_000)]:
+        ctx.vocabulary(names, min_df, max_terms)
+    ctx.with_text_labels(ctx.rows)
+    return run_concurrently({
+        "baseline": lambda: run_baseline(ctx),
+        "ordinal": lambda: run_ordinal_logistic(ctx),
+        "expected": lambda: run_expected_value(ctx),
+        "ridge": lambda: run_tfidf_ridge(ctx),
+        "cumulative": lambda: run_cumulative(ctx),
+        "fixed": lambda: run_embedding_ridge(ctx, grid=(1.0,), name="embedding_ridge_fixed_alpha"),
+        "searched": lambda: run_embedding_ridge(ctx, name="embedding_ridge_alpha_search"),
+    })
+
+
+def all_counts(done: dict, ctx: Context) -> DataFrame:
+    """The confusion counts of all experiments in one written table."""
+    parts = [r[0] if isinstance(r, tuple) else r for r in done.values()]
+    return materialize(reduce(DataFrame.unionByName, parts), ctx.spark, "exp_counts")
+
+
+def write_reports(ctx: Context, counts: DataFrame, alphas: DataFrame) -> None:
+    """Write what the experiments of a run found, one table of each kind for all models and decoders.
+
+    ``metrics``, ``per_class_f1`` and ``confusion_matrix`` are partitioned by
+    model, so that each experiment's report is a folder of its own;
+    ``thresholds`` holds the cuts of every calibrated model.
+    """
+    names = DEFAULT_SCALE.threshold_names
+    cuts = [(m, n, float(v)) for m, values in sorted(ctx.cuts.items()) for n, v in zip(names, values)]
+    for name, table in {
+        "metrics": metric_rows(counts),
+        "per_class_f1": metrics.per_class_f1_from_wide(counts, RUN),
+        "confusion_matrix": metrics.confusion_long(counts, RUN),
+        "thresholds": ctx.spark.createDataFrame(cuts, "model string, threshold string, value double"),
+    }.items():
+        table.repartition("model").write.partitionBy("model").parquet(f"{ctx.out}/reports/{name}")
+    write_table(alphas, f"{ctx.out}/embedding_ridge_alpha_search", order_by=["alpha"])
+
+
 def compare(rows: DataFrame) -> DataFrame:
     """Stack metric rows, best exact accuracy first (then MAE, model, decoder)."""
     return rows.orderBy(F.desc("exact_accuracy"), F.asc("mae"), F.asc("model"), F.asc("decoder"))
