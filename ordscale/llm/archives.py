@@ -4,12 +4,16 @@ ARC files hold one header line per capture, whose fields depend on the version
 that the file's first record declares, and then as many bytes as the line says.
 The converter gives each capture what WARC asks for: a record id, a timestamp, a
 type and digests.  Later captures of a payload refer to the first one instead of
-repeating it.
+repeating it.  Which ones do is found from ids and digests in a pass of its own;
+then captures go straight from one archive into the other.
+
+Both kinds of file may be packed with gzip, whole or record by record.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import uuid
 from collections.abc import Iterator
@@ -18,6 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordscale.llm.groups import join_groups
+from ordscale.session import materialize
+
 RECORDS_PER_FILE = 10_000
 _END = "\r\n\r\n"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -107,50 +114,59 @@ def _arrow(ddl: str) -> pa.Schema:
     return pa.schema([(n, kinds[k]) for n, k in (f.split() for f in ddl.split(", "))])
 
 
-def _parsed(spark: SparkSession, path: str, parse, ddl: str) -> DataFrame:
+def _parsed(spark: SparkSession, path: str, parse, ddl: str, payloads: bool) -> DataFrame:
     schema = _arrow(ddl)
 
+    def records(name: str, content: bytes) -> Iterator[dict]:
+        for record in parse(name, gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content):
+            yield record if payloads else record | {"payload": None}
+
     def run(batches):
         for batch in batches:
             for name, content in zip(batch.column("path"), batch.column("content")):
-                yield from _batches(parse(name.as_py(), content.as_py()), schema)
+                yield from _batches(records(name.as_py(), content.as_py()), schema)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-    return files.select("path", "content").mapInArrow(run, ddl)
+    return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(run, ddl)
 
 
-def read_arc(spark: SparkSession, path: str) -> DataFrame:
-    """All captures of the ARC files in a folder, with the ids, dates and digests that WARC needs."""
-    return _parsed(spark, path, parse_arc, CAPTURES)
+def read_arc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
+    """All captures of an ARC file or a folder of them, with the ids, dates and digests that WARC needs.
+
+    Files may have any name but one that begins with a dot or an underscore, and
+    up to 2 GB as stored.  A file that isn't ARC or is cut off raises an error.
+    An empty one has no captures.  Without ``payloads`` these are null.
+    """
+    return _parsed(spark, path, parse_arc, CAPTURES, payloads)
 
 
-def mark_revisits(captures: DataFrame, order: Column, min_bytes: int = 0) -> DataFrame:
-    """Add ``record_type`` and ``refers_to`` to captures.
+def find_revisits(captures: DataFrame, order: Column, min_bytes: int = 0) -> DataFrame:
+    """``record_id`` and ``refers_to`` of the captures that repeat an earlier payload.
 
     Of captures with equal payloads of at least ``min_bytes`` the first by
-    ``order`` is a response, and the others revisit it.  Payloads stay where they
-    are: only ids and digests are compared across the cluster.
+    ``order`` (ties: by id) is a response, and the others revisit it.
     """
-    keys = captures.select("record_id", "payload_digest", "payload_bytes", order.alias("_order"))
-    first = keys.groupBy("payload_digest").agg(F.min(F.struct("_order", "record_id")).alias("_first"))
-    revisits = (
-        keys.where(F.col("payload_bytes") >= min_bytes)
-        .join(first, "payload_digest")
-        .where(F.col("_first.record_id") != F.col("record_id"))
-        .select("record_id", F.col("_first.record_id").alias("refers_to"))
-    )
-    kind = F.when(F.col("refers_to").isNull(), "response").otherwise("revisit")
-    return captures.join(revisits, "record_id", "left").withColumn("record_type", kind)
+    spark = captures.sparkSession
+    keys = captures.where(F.col("payload_bytes") >= min_bytes)
+    keys = materialize(keys.select("record_id", "payload_digest", order.alias("_order")), spark, "digests")
+    first = keys.groupBy("payload_digest").agg(F.min(F.struct("_order", "record_id")).alias("_first"), F.count("*").alias("copies"))
+    first = first.where("copies > 1").select("payload_digest", F.col("_first.record_id").alias("refers_to"), "copies")
+    found = join_groups(keys, materialize(first, spark, "copies"), "payload_digest", "copies")
+    return found.where("record_id <> refers_to").select("record_id", "refers_to")
 
 
-def write_warc(captures: DataFrame, path: str) -> None:
-    """Write marked captures as WARC 1.1 files; a revisit keeps its HTTP headers but not its payload."""
-    revisit = F.col("record_type") == "revisit"
+def write_warc(captures: DataFrame, revisits: DataFrame, path: str) -> None:
+    """Write captures as packed WARC 1.1 files; one of ``revisits`` keeps its HTTP headers but not its payload.
+
+    ``revisits`` should be a written table: if that is small, Spark broadcasts it
+    and no payload is shuffled.
+    """
+    captures = captures.join(revisits, "record_id", "left")
+    revisit = F.col("refers_to").isNotNull()
     block = F.concat("http_headers", F.when(revisit, F.lit(b"")).otherwise(F.col("payload")))
     header = F.concat_ws(
         "\r\n",
         F.lit("WARC/1.1"),
-        F.concat(F.lit("WARC-Type: "), "record_type"),
+        F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: <"), "record_id", F.lit(">")),
         F.concat(F.lit("WARC-Date: "), "date"),
         F.concat(F.lit("WARC-Target-URI: "), "uri"),
@@ -164,7 +180,13 @@ def write_warc(captures: DataFrame, path: str) -> None:
     )
     # Every WARC record ends with two line breaks, which the text writer sets after each row.
     record = F.concat(header.cast("binary"), block).cast("string")
-    captures.select(record).write.option("lineSep", _END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    write_packed(captures.select(record), path, _END)
+
+
+def write_packed(records: DataFrame, path: str, end: str) -> None:
+    """Write one text column as gzip files, each row followed by ``end``."""
+    options = {"lineSep": end, "maxRecordsPerFile": RECORDS_PER_FILE, "zlib.compress.level": "BEST_SPEED"}
+    records.write.options(**options).text(path, compression="gzip")
 
 
 def parse_warc(name: str, content: bytes) -> Iterator[dict]:
@@ -194,11 +216,16 @@ def parse_warc(name: str, content: bytes) -> Iterator[dict]:
             }
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the WARC files in a folder; digests of stored payloads are computed anew."""
-    return _parsed(spark, path, parse_warc, RECORDS)
+def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
+    """The records of a WARC file or a folder of them; digests of stored payloads are computed anew."""
+    return _parsed(spark, path, parse_warc, RECORDS, payloads)
 
 
 def convert_arc(spark: SparkSession, arc_path: str, warc_path: str, order: Column, min_bytes: int = 0) -> None:
-    """Convert the ARC files of one folder to WARC files in another, a new one."""
-    write_warc(mark_revisits(read_arc(spark, arc_path), order, min_bytes), warc_path)
+    """Convert the ARC files of one folder to WARC files in another, a new one.
+
+    ``order`` tells which of several equal payloads is kept.  Captures without a
+    payload count as equal too, unless ``min_bytes`` is above zero.
+    """
+    revisits = materialize(find_revisits(read_arc(spark, arc_path, payloads=False), order, min_bytes), spark, "revisits")
+    write_warc(read_arc(spark, arc_path), revisits, warc_path)

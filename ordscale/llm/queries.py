@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordscale.llm import (
+    archives,
     bpe,
     clustering,
     decontamination,
+    groups,
     infilling,
     line_dedup,
     passages,
@@ -128,3 +130,27 @@ def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of every document and the group of near copies it belongs to."""
     return simhash.near_copies(_table(spark, tables_dir, "documents"))
+
+
+def converted_pages(spark: SparkSession, arc_path: str) -> DataFrame:
+    """Convert archived pages to WARC and list the records read back from it.
+
+    Every page's id stands in its HTTP header ``X-Page-Id``.  Of equal pages the
+    one with the smallest id is kept, and the others refer to it.
+    """
+    path = run_folder(spark, "warc")
+    page_id = F.regexp_extract(F.col("http_headers").cast("string"), r"X-Page-Id: (-?\d+)", 1).cast("long")
+    archives.convert_arc(spark, arc_path, path, order=page_id)
+    records = archives.read_warc(spark, path, payloads=False).select(
+        page_id.alias("page_id"), "record_id", "record_type", "payload_bytes", "payload_digest", "refers_to"
+    )
+    records = materialize(records, spark, "warc-records")
+    revisits = records.where("record_type = 'revisit'")
+    copies = revisits.groupBy("refers_to").agg(F.count("*").alias("copies"))
+    kept = records.select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("first_page"))
+    kept = materialize(copies.join(kept, "refers_to"), spark, "kept-pages")
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type"]
+    return (
+        records.where("record_type = 'response'").select(*columns, F.lit(None).cast("long").alias("refers_to"))
+        .union(groups.join_groups(revisits, kept, "refers_to", "copies").select(*columns, "first_page"))
+    )
