@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,10 @@ END_OF_DOCUMENT = 1
 SHARD_TOKENS = 4 << 20
 CACHED_WORDS = 400_000
 _BLOCK = 512
+_SELECTS = 1 << 14  # blocks unpacked at once
+_NO_ID = -(1 << 63)  # stands for a missing id
+#: Bytes between which a text is cut into pieces: all but spaces and line breaks.
+_PIECE = ~np.isin(np.arange(256), [0x20, 0x0A])
 
 SHARD_SCHEMA = (
     "shard long, n_tokens long, doc_ids binary, doc_tokens binary, "
@@ -89,14 +94,28 @@ class WaveletMatrix:
         low, high = self._range(token, start, self.n if end is None else end)
         return high - low
 
+    def _select(self, plane: int, bit: int, number: np.ndarray) -> np.ndarray:
+        """Where the bits of a plane that equal ``bit`` stand, given how many such bits come before each."""
+        before = self.ones[plane].astype(np.int64)
+        if not bit:
+            before = np.minimum(np.arange(len(before)) * _BLOCK, self.n) - before
+        block = np.searchsorted(before, number, side="right") - 1
+        packed = np.append(self.planes[plane], np.zeros(_BLOCK // 8, np.uint8))
+        out = np.empty(len(number), dtype=np.int64)
+        for k in range(0, len(number), _SELECTS):
+            own = block[k : k + _SELECTS]
+            bits = np.unpackbits(packed[np.minimum(own[:, None] * (_BLOCK // 8) + np.arange(_BLOCK // 8), len(packed) - 1)], axis=1)
+            seen = np.cumsum(bits == bit, axis=1, dtype=np.int32)
+            out[k : k + _SELECTS] = own * _BLOCK + (seen <= (number[k : k + _SELECTS] - before[own])[:, None]).sum(axis=1)
+        return out
+
     def find(self, token: int) -> np.ndarray:
-        """All places of ``token``, in order."""
+        """All places of ``token``, in order.  Only the blocks that hold one are unpacked."""
         low, high = self._range(token, 0, self.n)
         at = np.arange(low, high)
         for plane in reversed(range(len(self.planes))):
-            bits = np.unpackbits(self.planes[plane], count=self.n).astype(bool)
             bit = (token >> (len(self.planes) - 1 - plane)) & 1
-            at = np.flatnonzero(bits)[at - self.zeros[plane]] if bit else np.flatnonzero(~bits)[at]
+            at = self._select(plane, bit, at - self.zeros[plane] * bit)
         return at
 
     def tokens(self) -> np.ndarray:
@@ -112,10 +131,10 @@ class WaveletMatrix:
 
 
 class _LibraryEncoder:
-    """The tokenizers library, asked once for each word that a task meets.
+    """The tokenizers library, asked once for each piece of text that a task meets.
 
-    Spaces and line breaks always end a token, so texts are cut there and the
-    pieces' ids joined.
+    Spaces and line breaks always end a token, so texts are cut there.  Pieces are
+    known by 64-bit hashes, and the ids of all pieces of many texts are gathered at once.
     """
 
     def __init__(self, file_text: str):
@@ -125,13 +144,18 @@ class _LibraryEncoder:
         self.library = Tokenizer.from_str(file_text)
         self.library.no_truncation()
         self.library.no_padding()
-        self.known = {"": b""}
+        self._forget()
 
-    def _ask(self, pieces: list[str]) -> dict[str, bytes]:
+    def _forget(self) -> None:
+        self.hashes = np.zeros(0, dtype=np.uint64)  # sorted
+        self.begin, self.size = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)  # of each hash's ids
+        self.ids = np.zeros(0, dtype="<u4")
+
+    def _ask(self, pieces: list[str]) -> dict[str, list[int]]:
         found = self.library.encode_batch_fast(pieces, add_special_tokens=False)
-        return {p: np.array(e.ids, dtype="<u4").tobytes() for p, e in zip(pieces, found)}
+        return {p: e.ids for p, e in zip(pieces, found)}
 
-    def _ask_words(self, words: list[str], together: int = 2000) -> dict[str, bytes]:
+    def _ask_words(self, words: list[str], together: int = 2000) -> dict[str, list[int]]:
         """The same for pieces of letters only; many go in one call, and the library tells them apart."""
         out = {}
         for k in range(0, len(words), together):
@@ -140,27 +164,38 @@ class _LibraryEncoder:
             if found.word_ids[-1] != len(part) - 1:  # lower case has given a letter a mark that stands apart
                 out |= self._ask(part)
                 continue
-            ids = np.array(found.ids, dtype="<u4").tobytes()
-            at = (4 * np.searchsorted(found.word_ids, np.arange(len(part) + 1))).tolist()
-            out.update(zip(part, [ids[a:b] for a, b in zip(at, at[1:])]))
+            ids, at = found.ids, np.searchsorted(found.word_ids, np.arange(len(part) + 1)).tolist()
+            out.update((p, ids[a:b]) for p, a, b in zip(part, at, at[1:]))
         return out
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known = {"": b""}
-        known = self.known
-        new = set().union(*split) - known.keys()
+    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
         # Letters and a closing mark never share a token, and case doesn't matter: ask for the bare word.
-        bare = {p: p[:-1] if p[-1] in ".," else p for p in new}
+        bare = {p: p[:-1] if p[-1] in ".," else p for p in pieces}
         bare = {p: word.lower() if word.isascii() else word for p, word in bare.items() if word.isalpha()}
-        known |= self._ask_words([word for word in set(bare.values()) if word not in known])
-        known |= self._ask([p for p in new if p not in bare] + [".", ","])
-        known |= {p: known[word] + known[p[-1]] if p[-1] in ".," else known[word] for p, word in bare.items()}
-        out = [b"".join(map(known.__getitem__, ps)) for ps in split]
-        for p in [p for p in new if len(p) > 64]:
-            del known[p]
-        return out
+        known = self._ask_words(list(set(bare.values()))) | self._ask([p for p in pieces if p not in bare] + [".", ","])
+        new = [known[bare.get(p, p)] + (known[p[-1]] if p in bare and p[-1] in ".," else []) for p in pieces]
+        size = np.array(list(map(len, new)), dtype=np.int64)
+        at = np.searchsorted(self.hashes, hashes)
+        self.begin = np.insert(self.begin, at, len(self.ids) + np.cumsum(size) - size)
+        self.size, self.hashes = np.insert(self.size, at, size), np.insert(self.hashes, at, hashes)
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(new), dtype="<u4", count=int(size.sum())))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each text has (nulls count as empty)."""
+        words = arrays.find_words(texts, _PIECE)
+        hashes, first, own = np.unique(words.hashes(lower=False), return_index=True, return_inverse=True)
+        if max(len(self.hashes), len(self.ids) // 4) > CACHED_WORDS:
+            self._forget()
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.append(self.hashes, np.uint64(0))[at] != hashes
+        new[at == len(self.hashes)] = True
+        if new.any():
+            spans = zip(words.start[first[new]].tolist(), words.end[first[new]].tolist())
+            self._learn(hashes[new], [words.raw[a:b].tobytes().decode() for a, b in spans])
+            at = np.searchsorted(self.hashes, hashes)
+        size = self.size[at][own]
+        total = np.append(0, np.cumsum(size))[words.first]
+        return self.ids[arrays.ranges(self.begin[at][own], size)], np.diff(total)
 
 
 def write_token_files(
@@ -176,24 +211,23 @@ def write_token_files(
 
     Every document ends with ``end_token``, so null and empty texts have one
     token.  A shard closes once it holds ``shard_tokens``; a document is never cut.
-    Rows without an id come first and are stored with the id 0.
+    Rows without an id come first and are read back without one.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         shared = documents.sparkSession.sparkContext.broadcast(f.read())
-    end = int(end_token).to_bytes(4, "little")
 
     def run(batches):
         encoder, part = _LibraryEncoder(shared.value), TaskContext.get().partitionId()
-        ids, tokens, size, number = [], [], 0, 0
+        ids, tokens, lengths, size, number = [], [], [], 0, 0
 
         def shard() -> pa.RecordBatch:
-            flat = np.frombuffer(b"".join(tokens), dtype="<u4")
+            flat = np.concatenate(tokens)
             matrix = WaveletMatrix.build(flat.astype(np.uint16) if flat.max() < 1 << 16 else flat)
             row = {
                 "shard": (part << 33) + number,
                 "n_tokens": len(flat),
-                "doc_ids": np.array(ids, dtype="<i8").tobytes(),
-                "doc_tokens": (np.array(list(map(len, tokens)), dtype="<i8") // 4).tobytes(),
+                "doc_ids": np.concatenate(ids).astype("<i8").tobytes(),
+                "doc_tokens": np.concatenate(lengths).astype("<i8").tobytes(),
                 "planes": [x.tobytes() for x in matrix.planes],
                 "ones": [x.tobytes() for x in matrix.ones],
                 "zeros": matrix.zeros,
@@ -202,13 +236,19 @@ def write_token_files(
 
         for batch in batches:
             for rows in arrays.slices(batch, "text"):
-                ids += rows.column("id").fill_null(0).to_pylist()
-                new = [x + end for x in encoder.encode(rows.column("text").to_pylist())]
-                tokens += new
-                size += sum(map(len, new)) // 4
+                found, length = encoder.encode(rows.column("text"))
+                ends = np.cumsum(length + 1) - 1
+                inner = np.ones(len(found) + len(ends), dtype=bool)
+                inner[ends] = False
+                new = np.full(len(inner), end_token, dtype="<u4")
+                new[inner] = found
+                ids.append(rows.column("id").fill_null(_NO_ID).to_numpy())
+                tokens.append(new)
+                lengths.append(length + 1)
+                size += len(new)
                 if size >= shard_tokens:
                     yield shard()
-                    ids, tokens, size, number = [], [], 0, number + 1
+                    ids, tokens, lengths, size, number = [], [], [], 0, number + 1
         if ids:
             yield shard()
 
@@ -241,9 +281,10 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
                 n = np.frombuffer(row["doc_tokens"], "<i8")
                 end = np.cumsum(n)
                 crc = [zlib.crc32(tokens[a:b]) for a, b in zip(end - n, end)]
-                columns = [np.full(len(n), row["shard"]), np.frombuffer(row["doc_ids"], "<i8"), end - n, n]
+                ids = np.frombuffer(row["doc_ids"], "<i8")
+                columns = [pa.array(np.full(len(n), row["shard"])), pa.array(ids, mask=ids == _NO_ID)]
                 yield pa.RecordBatch.from_arrays(
-                    [*map(pa.array, columns), pa.array(crc, pa.int64())],
+                    [*columns, pa.array(end - n), pa.array(n), pa.array(crc, pa.int64())],
                     names=["shard", "doc_id", "within", "n_tokens", "ids_crc32"],
                 )
 
