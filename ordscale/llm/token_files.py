@@ -25,7 +25,7 @@ from ordscale.llm import arrays
 
 END_OF_DOCUMENT = 1
 SHARD_TOKENS = 4 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 2_000_000
 _BLOCK = 512
 _SELECTS = 1 << 14  # blocks unpacked at once
 _NO_ID = -(1 << 63)  # stands for a missing id
@@ -53,7 +53,8 @@ class WaveletMatrix:
         for digit in reversed(range(max(1, int(ids.max(initial=0)).bit_length()))):
             bits = ((ids >> digit) & 1).astype(bool)
             planes.append(np.packbits(bits))
-            blocks = np.add.reduceat(bits, np.arange(0, len(bits), _BLOCK), dtype=np.uint32) if len(bits) else []
+            packed = np.append(planes[-1], np.zeros(-len(planes[-1]) % (_BLOCK // 8), dtype=np.uint8))
+            blocks = np.bitwise_count(packed.reshape(-1, _BLOCK // 8)).sum(axis=1, dtype=np.uint32)
             ones.append(np.append(0, np.cumsum(blocks)).astype(np.uint32))
             low = ids[~bits]
             zeros.append(len(low))
