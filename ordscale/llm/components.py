@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     def table(edges: DataFrame) -> tuple[DataFrame, tuple]:
         out = materialize(edges.distinct(), spark, "links")
-        return out, tuple(out.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first())
+        return out, tuple(out.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20)"))).first())
 
     edges, state = table(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     while True:
