@@ -313,6 +313,30 @@ def similar_documents(
 
 
 def drop_similar(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """One document of every group of linked ones, the one with the smallest ``doc_id``, with all columns."""
-    found = similar_documents(documents, percent).where("component_id <> doc_id").select("doc_id")
-    return documents.join(found, "doc_id", "left_anti").select(*documents.columns)
+    """One document of every group of linked ones, the one with the smallest ``doc_id``, with all columns.
+
+    Rows that repeat both id and text count once, whatever they hold otherwise.
+    Different texts under one id are documents of their own, and each stays
+    unless it has a partner.  Rows without an id stay as they are, and so do
+    null and wordless texts.
+    """
+    row, spark = "_similar_row", documents.sparkSession
+    repeated = documents.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    # Numbers below all ids tell the texts of a repeated id apart.
+    floor = min(0, documents.agg(F.min("doc_id")).first()[0] or 0)
+    number = F.lit(floor - 1).cast("long") - F.monotonically_increasing_id()
+    several = documents.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    several = materialize(several.withColumn(row, number), spark, "repeated-ids")
+    single = documents.join(several.select("doc_id"), "doc_id", "left_anti")
+    rows = single.withColumn(row, F.col("doc_id").cast("long")).unionByName(several)
+
+    found = similar_documents(rows, percent, row).where(F.col(row).isNotNull())
+    plain = found.where((F.col("component_id") >= floor) & (F.col("component_id") != F.col(row))).select(row)
+    mixed = (
+        found.where(F.col("component_id") < floor)
+        .join(several.select(row, "doc_id"), row, "left")
+        .withColumn("place", F.struct(F.coalesce("doc_id", row).alias("id"), F.col(row).alias("row")))
+    )
+    first = mixed.groupBy("component_id").agg(F.min("place").alias("first"))
+    others = mixed.join(first, "component_id").where("place <> first").select(row)
+    return rows.join(plain.union(others), row, "left_anti").select(*documents.columns)
