@@ -1,3 +1,4 @@
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -128,3 +129,17 @@ def test_stream_restarts_neither_drop_nor_repeat(spark, sf001):
 
     m = _rows(monitors.stream_model_metrics(spark, sf001, out_dir=f"{out}/metrics"))
     assert _rows(monitors.stream_model_metrics(spark, sf001, out_dir=f"{out}/metrics")) == m
+
+
+def test_waiting_files_are_taken_in_one_batch(spark, sf001):
+    # Tables that arrived in several files: joined tables and the state are gone through once, not once per file.
+    tables, out = tempfile.mkdtemp(prefix="tables-"), tempfile.mkdtemp(prefix="stream-")
+    for name in ("posts_raw", "eval_posts", "model_scores", "post_embeddings", "label_aliases"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{tables}/{name}.parquet")
+    jobs = [stream_corpus.stream_clean_posts, monitors.stream_score_posts, monitors.stream_daily_class_counts,
+            monitors.stream_model_metrics]
+    for job in jobs:
+        folder = f"{out}/{job.__name__}"
+        assert job(spark, tables, out_dir=folder).count() == job(spark, sf001).count()
+        # A watermark that has moved takes one more batch, without rows.
+        assert sum(f.isdigit() for f in os.listdir(f"{folder}/checkpoint/commits")) < 3
