@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ordscale.operators import features, models, splits
+from ordscale.operators import features, logistic, models, splits
 from ordscale.plans import cleaning_jobs, model_jobs
 
 
@@ -144,3 +144,32 @@ def test_scoring_udfs_match_numpy(spark):
         x = v.toArray()
         assert np.allclose(r["m"], coefs[:, :6] @ x + coefs[:, 6], atol=1e-12)
         assert r["d"] == pytest.approx(coefs[0, :6] @ x + 1.5, abs=1e-12)
+
+
+def test_term_counts_take_more_tasks_for_more_text(spark, monkeypatch):
+    # Posts made up for the test, of about 20 characters each.
+    posts = spark.range(1000).selectExpr("id as post_id", "concat('post number ', id, ' of many') as text")
+    monkeypatch.setattr(features, "TEXT_BYTES_PER_TASK", 500)
+    counts = features.term_counts(posts)
+    assert counts.rdd.getNumPartitions() >= 40
+    assert counts.count() == 9 * 990 + 7 * 10
+
+
+def test_logistic_fit_takes_few_passes(spark, monkeypatch):
+    from pyspark.ml.linalg import SparseVector
+
+    # Made-up rows: terms from very frequent to rare, as in texts, beside the constant.
+    rng = np.random.default_rng(1)
+    share = 0.8 / np.arange(1, 41)
+    rows = []
+    for i in range(2000):
+        terms = np.flatnonzero(rng.random(40) < share)
+        y = int(rng.random() < 1 / (1 + np.exp(-(terms % 3 - 1).sum())))
+        rows.append((SparseVector(41, [*terms.tolist(), 40], [1.0] * (len(terms) + 1)), 1.0, y))
+    df = spark.createDataFrame(rows, ["features_signed", "_sign", "label"])
+    passes, total = [], logistic._total
+    monkeypatch.setattr(logistic, "_total", lambda *a: passes.append(1) or total(*a))
+    w = models.fit_penalized_logistic(df, [(F.col("label") == 1, F.lit(1.0))], 1.0, 41)[0]
+    x, y = np.array([r[0].toArray() for r in rows]), np.array([r[2] for r in rows])
+    assert np.abs(w + x.T @ (1 / (1 + np.exp(-x @ w)) - y)).max() < 0.01
+    assert len(passes) < 60
