@@ -190,3 +190,21 @@ def test_logistic_fit_undoes_correlations_of_terms(spark, monkeypatch):
     w = models.fit_penalized_logistic(df, [(F.col("label") == 1, F.lit(1.0))], 1.0, 61)[0]
     assert np.abs(w + x.T @ (1 / (1 + np.exp(-x @ w)) - y)).max() < 0.01
     assert len(passes) < 40
+
+
+def test_logistic_fit_learns_from_a_sample_how_rare_terms_stand_together(spark, monkeypatch):
+    from pyspark.ml.linalg import SparseVector
+
+    # Made-up rows: 400 phrases of four terms, any of which a row may lack, beside the constant.
+    rng = np.random.default_rng(3)
+    x = np.repeat(rng.random((4000, 400)) < 0.01, 4, axis=1) & (rng.random((4000, 1600)) < 0.95)
+    x = np.column_stack([x, np.ones(4000)]).astype(float)
+    y = (rng.random(4000) < 1 / (1 + np.exp(-x @ rng.normal(size=1601)))).astype(int)
+    rows = [(SparseVector(1601, np.flatnonzero(a).tolist(), [1.0] * int(a.sum())), 1.0, int(b)) for a, b in zip(x, y)]
+    df = spark.createDataFrame(rows, ["features_signed", "_sign", "label"])
+    monkeypatch.setattr(logistic, "SAMPLE_ROWS", 2000)
+    passes, total = [], logistic._total
+    monkeypatch.setattr(logistic, "_total", lambda *a: passes.append(1) or total(*a))
+    w = models.fit_penalized_logistic(df, [(F.col("label") == 1, F.lit(1.0))], 0.1, 1601)[0]
+    assert np.abs(w + 0.1 * x.T @ (1 / (1 + np.exp(-x @ w)) - y)).max() < 0.01
+    assert len(passes) < 25
